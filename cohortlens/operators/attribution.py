@@ -90,7 +90,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
     return one_day.unionByName(spanning)
 
 
-def _join_days(left: DataFrame, facts: DataFrame, start: str, end: str) -> DataFrame:
+def join_order_days(left: DataFrame, facts: DataFrame, start: str, end: str) -> DataFrame:
     """Left range join: same user and ``start <= order_day <= end`` (both inclusive)."""
     f = facts.withColumnRenamed("user_id", "_buyer")
     cond = (
@@ -110,7 +110,7 @@ def conversion_window_revenue(
     The day range stays in the join condition so that non-buyers are kept.
     """
     left = groups.withColumn("_window_end", F.date_add("conversion_day", days - 1))
-    joined = _join_days(left, facts.select("user_id", "order_day", "revenue"), "conversion_day", "_window_end")
+    joined = join_order_days(left, facts.select("user_id", "order_day", "revenue"), "conversion_day", "_window_end")
     return joined.groupBy(*keys, "conversion_rows").agg(
         (F.coalesce(F.sum("revenue"), F.lit(0)) * F.col("conversion_rows")).alias("revenue_5w")
     )
@@ -138,7 +138,7 @@ def user_window_orders(
 ) -> DataFrame:
     """Distinct orders per (user, cohort) inside the union of its windows; 0 when none."""
     left = spans.withColumn("_window_end", F.date_add("last_day", days - 1))
-    joined = _join_days(left, facts.select("user_id", "order_day", "orders", "order_id"), "first_day", "_window_end")
+    joined = join_order_days(left, facts.select("user_id", "order_day", "orders", "order_id"), "first_day", "_window_end")
     return joined.groupBy(*keys).agg(
         (F.coalesce(F.sum("orders"), F.lit(0)) + F.count_distinct("order_id")).alias("orders_5w")
     )
