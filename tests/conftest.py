@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 from decimal import Decimal
 
 import pytest
@@ -19,6 +20,11 @@ from cohortlens.sources.tables import (
 
 UTC = dt.timezone.utc
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+if hasattr(time, "tzset"):
+    time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
