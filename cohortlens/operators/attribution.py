@@ -20,7 +20,7 @@ that distinct order counts stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_day
@@ -60,34 +60,29 @@ def daily_order_revenue(orders: DataFrame) -> DataFrame:
 
 
 def order_facts(orders: DataFrame) -> DataFrame:
-    """Revenue and distinct-order facts per (user, order day).
+    """Revenue and distinct-order facts per (user, order day), from one scan of the orders.
 
     Columns: ``user_id, order_day, revenue, orders, order_id``.  A row with a
     NULL ``order_id`` aggregates every order whose lines all fall on that day
     (``orders`` counts them).  Orders spanning several days appear as one row
     per (day, order) with ``orders`` 0 and their ``order_id`` set, to be
     counted distinctly.
+
+    Lines are shuffled by (user, order) so that a guest account is spread by
+    order id; the day count per order is a window over that same partitioning,
+    and the final per-day aggregation merges map-side before it shuffles.
     """
-    lines = order_lines(orders)
-    per_order = lines.groupBy("user_id", "order_id").agg(
-        F.min("order_day").alias("first_day"),
-        F.max("order_day").alias("last_day"),
+    lines = order_lines(orders).repartition("user_id", "order_id")
+    per_order_day = lines.groupBy("user_id", "order_id", "order_day").agg(F.sum("revenue").alias("revenue"))
+    days_of_order = F.count(F.lit(1)).over(Window.partitionBy("user_id", "order_id"))
+    flagged = per_order_day.withColumn("_days", days_of_order)
+    single = F.col("_days") == 1
+    return flagged.groupBy(
+        "user_id", "order_day", F.when(~single, F.col("order_id")).alias("order_id")
+    ).agg(
         F.sum("revenue").alias("revenue"),
+        F.count(F.when(single, F.lit(1))).alias("orders"),
     )
-    one_day = (
-        per_order.where(F.col("first_day") == F.col("last_day"))
-        .groupBy("user_id", F.col("first_day").alias("order_day"))
-        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
-        .withColumn("order_id", F.lit(None).cast("long"))
-    )
-    spanning_ids = per_order.where(F.col("first_day") != F.col("last_day")).select("user_id", "order_id")
-    spanning = (
-        lines.join(spanning_ids, ["user_id", "order_id"], "left_semi")
-        .groupBy("user_id", "order_day", "order_id")
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("orders", F.lit(0).cast("long"))
-    )
-    return one_day.unionByName(spanning)
 
 
 def join_order_days(left: DataFrame, facts: DataFrame, start: str, end: str) -> DataFrame:
@@ -144,6 +139,44 @@ def user_window_orders(
     )
 
 
+def conversion_day_sets(groups: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
+    """Per (user, cohort): first and last conversion day and the (day, rows) pairs between.
+
+    A weekly cohort has at most 7 conversion days (a monthly one 31), so the
+    array is bounded by the calendar, not by the number of rows.
+    """
+    return groups.groupBy(*keys).agg(
+        F.min("conversion_day").alias("first_day"),
+        F.max("conversion_day").alias("last_day"),
+        F.collect_list(F.struct(F.col("conversion_day").alias("d"), F.col("conversion_rows").alias("n"))).alias(
+            "conversion_days"
+        ),
+    )
+
+
+def window_user_metrics(
+    day_sets: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY
+) -> DataFrame:
+    """Window revenue and distinct window orders per (user, cohort) from a single range join.
+
+    Each order day inside ``[first, last + days - 1]`` is matched once; its
+    revenue counts once for every conversion row whose own window covers the
+    day (so repeated rows and overlapping windows multiply revenue), while its
+    orders count once per (user, cohort).
+    """
+    left = day_sets.withColumn("_window_end", F.date_add("last_day", days - 1))
+    joined = join_order_days(left, facts, "first_day", "_window_end")
+    covering = F.filter(
+        "conversion_days",
+        lambda x: (x["d"] <= F.col("order_day")) & (F.col("order_day") <= F.date_add(x["d"], days - 1)),
+    )
+    weight = F.aggregate(covering, F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
+    return joined.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.col("revenue") * weight), F.lit(0)).alias("revenue_5w"),
+        (F.coalesce(F.sum("orders"), F.lit(0)) + F.count_distinct("order_id")).alias("orders_5w"),
+    )
+
+
 def user_lifetime_revenue(cohorts: DataFrame, orders: DataFrame, keys=COHORT_KEY) -> DataFrame:
     """All-time revenue per (user, cohort) times the user's rows in the cohort; 0 without orders.
 

@@ -34,16 +34,13 @@ from cohortlens.functions.metrics import (
 )
 from cohortlens.operators.attribution import (
     WINDOW_DAYS,
-    cohort_window_revenue,
-    daily_order_revenue,
+    conversion_day_sets,
     conversion_groups,
-    conversion_spans,
     conversion_window_revenue,
+    daily_order_revenue,
     order_facts,
-    order_frequency,
     user_lifetime_revenue,
-    user_window_orders,
-    user_window_revenue,
+    window_user_metrics,
 )
 from cohortlens.operators.cohorts import (
     COHORT_KEY,
@@ -72,22 +69,30 @@ def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 # --------------------------------------------------------------------------- R1
 
 
-def cohort_lifetime_profit(cohorts: DataFrame, orders: DataFrame, spend_totals: DataFrame) -> DataFrame:
-    """Per cohort: distinct users, lifetime revenue of their rows, spend and profit per user.
+def cohort_lifetime_revenue(cohorts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per cohort: distinct users and the lifetime revenue of their conversion rows.
 
     ``actual_conversions`` counts the non-NULL users of the (user, cohort)
     groups, which equals the distinct count without a second aggregation.
-    Profit per user is 0 for a cohort without users.
     """
-    ltv = user_lifetime_revenue(cohorts, orders)
-    per_cohort = ltv.groupBy(*K).agg(
+    return user_lifetime_revenue(cohorts, orders).groupBy(*K).agg(
         F.count("user_id").alias("actual_conversions"),
         F.sum("revenue").alias("total_revenue"),
     )
-    with_spend = per_cohort.join(spend_totals, K, "left")
-    net = (F.col("total_revenue") - F.coalesce(F.col("spend_total"), F.lit(0))).cast("double")
+
+
+def lifetime_profit_per_user(users: F.Column, revenue: F.Column, spend: F.Column) -> F.Column:
+    """(revenue - spend, 0 when missing) / users; 0 for a cohort without users."""
+    net = (F.coalesce(revenue, F.lit(0)) - F.coalesce(spend, F.lit(0))).cast("double")
+    return F.coalesce(safe_div(net, users), F.lit(0.0))
+
+
+def cohort_lifetime_profit(cohorts: DataFrame, orders: DataFrame, spend_totals: DataFrame) -> DataFrame:
+    """Per converted cohort: users, lifetime revenue, spend and profit per user."""
+    with_spend = cohort_lifetime_revenue(cohorts, orders).join(spend_totals, K, "left")
     return with_spend.withColumn(
-        "actual_profit_per_user", F.coalesce(safe_div(net, F.col("actual_conversions")), F.lit(0.0))
+        "actual_profit_per_user",
+        lifetime_profit_per_user(F.col("actual_conversions"), F.col("total_revenue"), F.col("spend_total")),
     )
 
 
@@ -95,17 +100,14 @@ def metrics_vs_targets(conversions: DataFrame, orders: DataFrame, spend: DataFra
     """One row per target row with actual, target, variance and attainment of three metrics.
 
     Revenue is lifetime revenue (orders at any date), spend missing is 0 and
-    a cohort without converted users has profit per user 0.
+    a cohort without converted users has profit per user 0.  Spend is summed
+    once and attached to the target rows, which then derive profit per user.
     """
-    cohorts = assign_cohorts(conversions)
-    spend_totals = spend_actuals(spend)
-    actuals = cohort_lifetime_profit(cohorts, orders, spend_totals).select(
-        *K, "actual_conversions", "actual_profit_per_user"
-    )
-    joined = align_to_targets(targets, actuals, spend_totals)
+    actuals = cohort_lifetime_revenue(assign_cohorts(conversions), orders)
+    joined = align_to_targets(targets, actuals, spend_actuals(spend))
     conv = F.coalesce(F.col("actual_conversions"), F.lit(0)).cast("long")
     spend_amount = F.coalesce(F.col("spend_total"), F.lit(0))
-    ppu = F.coalesce(F.col("actual_profit_per_user"), F.lit(0.0))
+    ppu = lifetime_profit_per_user(F.col("actual_conversions"), F.col("total_revenue"), F.col("spend_total"))
     report = joined.select(
         *K,
         conv.alias("actual_conversions"),
@@ -131,10 +133,9 @@ def user_profitability_rows(
     conversions: DataFrame, orders: DataFrame, spend: DataFrame, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Per (user, conversion day, cohort): window revenue, cohort CPA and spend, profit and flag."""
-    cohorts = assign_cohorts(conversions)
-    groups = conversion_groups(cohorts)
+    groups = conversion_groups(assign_cohorts(conversions))
     revenue = conversion_window_revenue(groups, daily_order_revenue(orders), days)
-    costs = cohort_cpa(cohorts, spend_actuals(spend))
+    costs = cohort_cpa(groups, spend_actuals(spend))
     return allocate_cohort_cost(revenue, costs)
 
 
@@ -240,18 +241,30 @@ def channel_metrics(
 ) -> DataFrame:
     """Unrounded per-cohort ROAS, CPA, order frequency and spend share of converted cohorts.
 
-    Orders are read once: one set of order facts feeds both the per-day
-    revenue join and the per-cohort distinct-order join (the shuffled facts
-    are reused).  Users and orders attach by a plain key join, so cohorts with
-    a NULL key keep NULL counts; revenue is the anchor and is never NULL.
+    Each input is scanned once: one range join of (user, cohort) day sets
+    against order facts yields window revenue and distinct window orders, and
+    one aggregation rolls them up per cohort.  Users and orders of a cohort
+    with a NULL key part are NULL, as a key join would leave them; revenue is
+    never NULL.
     """
-    cohorts = assign_cohorts(conversions)
-    groups = conversion_groups(cohorts)
-    facts = order_facts(orders)
-    revenue = cohort_window_revenue(user_window_revenue(conversion_window_revenue(groups, facts, days)))
-    frequency = order_frequency(user_window_orders(conversion_spans(groups), facts, days))
+    groups = conversion_groups(assign_cohorts(conversions))
+    per_user = window_user_metrics(conversion_day_sets(groups), order_facts(orders), days)
+    rolled = per_user.groupBy(*K).agg(
+        F.sum("revenue_5w").alias("total_5w_revenue"),
+        F.count("user_id").alias("_users"),
+        F.sum("orders_5w").alias("_orders"),
+    )
+    known = F.col("week").isNotNull() & F.col("country").isNotNull() & F.col("channel").isNotNull()
+    rolled = rolled.withColumns(
+        {
+            "converted_users": F.when(known, F.col("_users")),
+            "total_orders_5w": F.when(known, F.col("_orders")),
+        }
+    ).withColumn(
+        "avg_orders_per_user_5w", safe_div(F.col("total_orders_5w"), F.col("converted_users"))
+    )
     shares = spend_share(spend_actuals(spend)).select(*K, "spend_total", "spend_share")
-    combined = revenue.join(frequency, K, "left").join(shares, K, "left")
+    combined = rolled.drop("_users", "_orders").join(shares, K, "left")
     return combined.withColumns(
         {
             "roas": return_on_ad_spend(F.col("total_5w_revenue"), F.col("spend_total")),

@@ -18,6 +18,7 @@ from cohortlens.operators.attribution import (
     WINDOW_DAYS,
     join_order_days,
     cohort_window_revenue,
+    conversion_day_sets,
     conversion_groups,
     conversion_spans,
     conversion_window_revenue,
@@ -27,6 +28,7 @@ from cohortlens.operators.attribution import (
     user_lifetime_revenue,
     user_window_orders,
     user_window_revenue,
+    window_user_metrics,
 )
 from cohortlens.operators.cohorts import COHORT_KEY, assign_cohorts, spend_actuals
 from cohortlens.operators.profitability import allocate_cohort_cost, cohort_cpa
@@ -280,19 +282,16 @@ def monthly_cohort_metrics(conversions: DataFrame, orders: DataFrame, days: int
     (user, month cohort) has a single contiguous span of window days.
     """
     mkey = ["month", "country", "channel"]
-    cohorts = assign_cohorts(conversions)
-    groups = conversion_groups(cohorts, keys=mkey)
-    facts = order_facts(orders)
-    rev = conversion_window_revenue(groups, facts, days, keys=("user_id", "conversion_day", *mkey))
-    revenue = rev.groupBy(*mkey).agg(F.sum("revenue_5w").alias("window_revenue"))
-    spans = conversion_spans(groups, keys=("user_id", *mkey))
-    orders_5w = user_window_orders(spans, facts, days, keys=("user_id", *mkey))
-    freq = orders_5w.groupBy(*mkey).agg(
-        F.count_distinct("user_id").alias("users"), F.sum("orders_5w").alias("window_orders")
+    groups = conversion_groups(assign_cohorts(conversions), keys=mkey)
+    day_sets = conversion_day_sets(groups, keys=("user_id", *mkey))
+    per_user = window_user_metrics(day_sets, order_facts(orders), days, keys=("user_id", *mkey))
+    out = per_user.groupBy(*mkey).agg(
+        F.count("user_id").alias("users"),
+        F.sum("revenue_5w").alias("window_revenue"),
+        F.sum("orders_5w").alias("window_orders"),
     )
-    cond = [revenue[c].eqNullSafe(freq[c]) for c in mkey]
-    return revenue.join(freq, cond, "inner").select(
-        *[revenue[c] for c in mkey],
+    return out.select(
+        *mkey,
         F.col("users").cast("long"),
         as_double(F.col("window_revenue")).alias("window_revenue"),
         F.col("window_orders").cast("long"),
