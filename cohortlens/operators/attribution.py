@@ -72,8 +72,13 @@ def order_facts(orders: DataFrame) -> DataFrame:
     order id; the day count per order is a window over that same partitioning,
     and the final per-day aggregation merges map-side before it shuffles.
     """
-    lines = order_lines(orders).repartition("user_id", "order_id")
-    per_order_day = lines.groupBy("user_id", "order_id", "order_day").agg(F.sum("revenue").alias("revenue"))
+    return order_facts_from_lines(order_lines(orders))
+
+
+def order_facts_from_lines(lines: DataFrame) -> DataFrame:
+    """``order_facts`` from rows ``user_id, order_id, order_day, revenue`` (known buyers only)."""
+    spread = lines.repartition("user_id", "order_id")
+    per_order_day = spread.groupBy("user_id", "order_id", "order_day").agg(F.sum("revenue").alias("revenue"))
     days_of_order = F.count(F.lit(1)).over(Window.partitionBy("user_id", "order_id"))
     flagged = per_order_day.withColumn("_days", days_of_order)
     single = F.col("_days") == 1

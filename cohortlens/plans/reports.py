@@ -243,12 +243,21 @@ def channel_metrics(
 
     Each input is scanned once: one range join of (user, cohort) day sets
     against order facts yields window revenue and distinct window orders, and
-    one aggregation rolls them up per cohort.  Users and orders of a cohort
-    with a NULL key part are NULL, as a key join would leave them; revenue is
-    never NULL.
+    one aggregation rolls them up per cohort.
     """
     groups = conversion_groups(assign_cohorts(conversions))
-    per_user = window_user_metrics(conversion_day_sets(groups), order_facts(orders), days)
+    return channel_metrics_from(groups, order_facts(orders), spend_actuals(spend), days)
+
+
+def channel_metrics_from(
+    groups: DataFrame, facts: DataFrame, spend_totals: DataFrame, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Channel metrics from conversion groups, order facts and cohort spend totals.
+
+    Users and orders of a cohort with a NULL key part are NULL, as a key join
+    would leave them; revenue is never NULL.
+    """
+    per_user = window_user_metrics(conversion_day_sets(groups), facts, days)
     rolled = per_user.groupBy(*K).agg(
         F.sum("revenue_5w").alias("total_5w_revenue"),
         F.count("user_id").alias("_users"),
@@ -263,7 +272,7 @@ def channel_metrics(
     ).withColumn(
         "avg_orders_per_user_5w", safe_div(F.col("total_orders_5w"), F.col("converted_users"))
     )
-    shares = spend_share(spend_actuals(spend)).select(*K, "spend_total", "spend_share")
+    shares = spend_share(spend_totals).select(*K, "spend_total", "spend_share")
     combined = rolled.drop("_users", "_orders").join(shares, K, "left")
     return combined.withColumns(
         {
@@ -324,7 +333,16 @@ def channel_prioritization(
     Money and the spend-share percentage are rounded to 2 places, ratios and
     scores to 4, halves away from zero.
     """
-    scored = scored_channels(conversions, orders, spend, days, weights, thresholds)
+    return prioritize(channel_metrics(conversions, orders, spend, days), weights, thresholds)
+
+
+def prioritize(
+    metrics: DataFrame,
+    weights: Sequence[float] = EQUAL_WEIGHTS,
+    thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Score, rank, label, round and sort channel metrics into the prioritization report."""
+    scored = score_channels(metrics, weights, thresholds)
     report = scored.select(
         *K,
         _rounded("roas", 4).alias("roas"),
