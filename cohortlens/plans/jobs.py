@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.plans import channel_views, cohort_views, quality_views, reports, revenue_views
+from cohortlens.plans import channel_views, cohort_views, planning, quality_views, reports, revenue_views
 from cohortlens.plans.storage import job_folder, new_run_id, remove_own_folder, replace_table, stage
 from cohortlens.sources.tables import CONVERSIONS, ORDERS, SPEND, TARGETS, Inputs, load_inputs, read_table
 
@@ -340,6 +340,42 @@ def stratified_conversion_sample(spark: SparkSession, folder: str) -> DataFrame:
     return quality_views.stratified_conversion_sample(read_table(spark, folder, CONVERSIONS))
 
 
+# ------------------------------------------------------------------ planning and models
+
+
+def targets_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.targets_merge(read_table(spark, folder, TARGETS))
+
+
+def conversion_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.conversion_anomalies(read_table(spark, folder, CONVERSIONS))
+
+
+def conversion_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return planning.conversion_forecast(i.conversions, i.targets)
+
+
+def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return planning.spend_response_curve(i.conversions, i.spend)
+
+
+def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return planning.budget_reallocation(i.conversions, i.orders, i.spend)
+
+
+def user_ltv_projection(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return planning.user_ltv_projection(i.conversions, i.orders)
+
+
+def user_profitability_model(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return planning.user_profitability_model(i.conversions, i.orders, i.spend)
+
+
 # ------------------------------------------------------------------ the report bundle
 
 BUNDLE = ("metrics_vs_targets", "post_conversion_profitability", "trend_momentum", "channel_prioritization")
