@@ -363,7 +363,7 @@ def key_variants(df: DataFrame, table_name: str, columns=("country", "channel"))
             df.where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("value"))
             .agg(F.count(F.lit(1)).alias("_rows"))
-            .withColumn("normalized", F.lower(F.trim(F.col("value"))))
+            .withColumn("normalized", F.lower(F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")))
         )
         grouped = values.groupBy("normalized").agg(
             F.count(F.lit(1)).alias("variants"),
