@@ -4,18 +4,25 @@ Each ``<query>.sql`` file beside this module is a self-contained SELECT over
 views named ``conversion_table``, ``orders_table``, ``spend_table`` and
 ``targets_table``.  It is written independently of the DataFrame code, so
 agreement between the two is evidence that both read the rules the same way.
+A statement built on another query's result names it as ``{{query}}``; the
+other statement is put there as a subquery.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 HERE = os.path.dirname(os.path.abspath(__file__))
 
 
+INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
 def expected_sql(name: str) -> str:
     with open(os.path.join(HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        text = fh.read()
+    return INCLUDE.sub(lambda m: "\n" + expected_sql(m.group(1)) + "\n", text)
 
 
 def all_expected_sql() -> dict[str, str]:
