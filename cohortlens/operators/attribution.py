@@ -159,6 +159,11 @@ def conversion_day_sets(groups: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
     )
 
 
+def _covered_by(days: int):
+    """Predicate on a (d, n) element: the order day lies in the ``days``-day window from d."""
+    return lambda x: (x["d"] <= F.col("order_day")) & (F.col("order_day") <= F.date_add(x["d"], days - 1))
+
+
 def window_user_metrics(
     day_sets: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY
 ) -> DataFrame:
@@ -167,18 +172,56 @@ def window_user_metrics(
     Each order day inside ``[first, last + days - 1]`` is matched once; its
     revenue counts once for every conversion row whose own window covers the
     day (so repeated rows and overlapping windows multiply revenue), while its
-    orders count once per (user, cohort).
+    orders count once per (user, cohort) when some conversion day's window
+    covers it.
     """
-    left = day_sets.withColumn("_window_end", F.date_add("last_day", days - 1))
+    return windows_user_metrics(day_sets, facts, [days], keys).drop("window_days")
+
+
+def windows_user_metrics(
+    day_sets: DataFrame, facts: DataFrame, windows, keys=USER_COHORT_KEY
+) -> DataFrame:
+    """``window_user_metrics`` for several window lengths from one range join at the longest.
+
+    Returns one row per (window_days, user, cohort).  An order day counts for
+    a window of ``d`` days when some conversion day ``c`` of the group has
+    ``c <= day <= c + d - 1``; revenue weights and distinct orders are taken
+    per window as conditional aggregates of the same joined rows, so the join
+    and its shuffle happen once.
+    """
+    windows = sorted({int(d) for d in windows})
+    if not windows or windows[0] < 1:
+        raise ValueError("windows must be positive day counts")
+    left = day_sets.withColumn("_window_end", F.date_add("last_day", windows[-1] - 1))
     joined = join_order_days(left, facts, "first_day", "_window_end")
-    covering = F.filter(
-        "conversion_days",
-        lambda x: (x["d"] <= F.col("order_day")) & (F.col("order_day") <= F.date_add(x["d"], days - 1)),
+    sums = []
+    for d in windows:
+        covers = _covered_by(d)
+        inside = F.exists("conversion_days", covers)
+        covering = F.filter("conversion_days", covers)
+        weight = F.aggregate(covering, F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
+        sums += [
+            F.coalesce(F.sum(F.col("revenue") * weight), F.lit(0)).alias(f"_rev_{d}"),
+            (
+                F.coalesce(F.sum(F.when(inside, F.col("orders"))), F.lit(0))
+                + F.count_distinct(F.when(inside, F.col("order_id")))
+            ).alias(f"_ord_{d}"),
+        ]
+    per_user = joined.groupBy(*keys).agg(*sums)
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(d).alias("window_days"),
+                    F.col(f"_rev_{d}").alias("revenue_5w"),
+                    F.col(f"_ord_{d}").alias("orders_5w"),
+                )
+                for d in windows
+            ]
+        )
     )
-    weight = F.aggregate(covering, F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
-    return joined.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.col("revenue") * weight), F.lit(0)).alias("revenue_5w"),
-        (F.coalesce(F.sum("orders"), F.lit(0)) + F.count_distinct("order_id")).alias("orders_5w"),
+    return per_user.select(*keys, stacked.alias("_w")).select(
+        "_w.window_days", *keys, "_w.revenue_5w", "_w.orders_5w"
     )
 
 

@@ -58,6 +58,12 @@ def channel_prioritization_weighted(spark: SparkSession, folder: str) -> DataFra
 # ------------------------------------------------------------------ cohorts, spend and plan
 
 
+def channel_prioritization_by_revenue_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel ranking for 7, 14, 28 and 35 days of post-conversion revenue."""
+    i = _inputs(spark, folder)
+    return reports.channel_prioritization_by_window(i.conversions, i.orders, i.spend)
+
+
 def conversion_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_views.conversion_cohorts(read_table(spark, folder, CONVERSIONS, validate=True))
 

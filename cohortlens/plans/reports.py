@@ -41,9 +41,11 @@ from cohortlens.operators.attribution import (
     order_facts,
     user_lifetime_revenue,
     window_user_metrics,
+    windows_user_metrics,
 )
 from cohortlens.operators.cohorts import (
     COHORT_KEY,
+    PEER_KEY,
     align_to_targets,
     assign_cohorts,
     cohort_conversions,
@@ -252,13 +254,22 @@ def channel_metrics(
 def channel_metrics_from(
     groups: DataFrame, facts: DataFrame, spend_totals: DataFrame, days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Channel metrics from conversion groups, order facts and cohort spend totals.
+    """Channel metrics from conversion groups, order facts and cohort spend totals."""
+    per_user = window_user_metrics(conversion_day_sets(groups), facts, days)
+    return channel_metrics_from_users(per_user, spend_totals)
+
 
-    Users and orders of a cohort with a NULL key part are NULL, as a key join
-    would leave them; revenue is never NULL.
+def channel_metrics_from_users(
+    per_user: DataFrame, spend_totals: DataFrame, extra_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Channel metrics from per-(user, cohort) window revenue and orders, plus cohort spend.
+
+    ``extra_keys`` (such as ``window_days``) lead the cohort key in the
+    roll-up; spend and its share do not depend on them.  Users and orders of
+    a cohort with a NULL key part are NULL, as a key join would leave them;
+    revenue is never NULL.
     """
-    per_user = window_user_metrics(conversion_day_sets(groups), facts, days)
-    rolled = per_user.groupBy(*K).agg(
+    rolled = per_user.groupBy(*extra_keys, *K).agg(
         F.sum("revenue_5w").alias("total_5w_revenue"),
         F.count("user_id").alias("_users"),
         F.sum("orders_5w").alias("_orders"),
@@ -340,10 +351,15 @@ def prioritize(
     metrics: DataFrame,
     weights: Sequence[float] = EQUAL_WEIGHTS,
     thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Score, rank, label, round and sort channel metrics into the prioritization report."""
-    scored = score_channels(metrics, weights, thresholds)
+    """Score, rank, label, round and sort channel metrics into the prioritization report.
+
+    ``extra_keys`` lead the output and split the peer groups further.
+    """
+    scored = score_channels(metrics, weights, thresholds, peer_keys=(*extra_keys, *PEER_KEY))
     report = scored.select(
+        *extra_keys,
         *K,
         _rounded("roas", 4).alias("roas"),
         _rounded("cost_per_conversion", 2).alias("cost_per_conversion"),
@@ -361,4 +377,25 @@ def prioritize(
         "channel_rank",
         "recommendation",
     )
-    return order_report(report, ["week", "country", "channel_rank", "channel"])
+    return order_report(report, [*extra_keys, "week", "country", "channel_rank", "channel"])
+
+
+def channel_prioritization_by_window(
+    conversions: DataFrame,
+    orders: DataFrame,
+    spend: DataFrame,
+    windows: Sequence[int] = (7, 14, 28, 35),
+    weights: Sequence[float] = EQUAL_WEIGHTS,
+    thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """The channel prioritization recomputed for several revenue windows, one block per window.
+
+    Shows how a channel's rank and tier depend on how long revenue is
+    observed after conversion.  All windows come from one range join at the
+    longest window; peers are ranked within (window_days, week, country), and
+    each block equals ``channel_prioritization`` with that window.
+    """
+    groups = conversion_groups(assign_cohorts(conversions))
+    per_user = windows_user_metrics(conversion_day_sets(groups), order_facts(orders), windows)
+    metrics = channel_metrics_from_users(per_user, spend_actuals(spend), extra_keys=["window_days"])
+    return prioritize(metrics, weights, thresholds, extra_keys=["window_days"])
