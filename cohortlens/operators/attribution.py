@@ -194,20 +194,28 @@ def windows_user_metrics(
         raise ValueError("windows must be positive day counts")
     left = day_sets.withColumn("_window_end", F.date_add("last_day", windows[-1] - 1))
     joined = join_order_days(left, facts, "first_day", "_window_end")
-    sums = []
+    # Distinct orders without one distinct aggregate per window (which would
+    # expand every joined row once per window): first one row per
+    # (user, cohort, order_id), where rows of single-day orders share a NULL
+    # order_id and carry their counts, then one row per (user, cohort).
+    per_order, per_user_sums = [], []
     for d in windows:
         covers = _covered_by(d)
         inside = F.exists("conversion_days", covers)
-        covering = F.filter("conversion_days", covers)
-        weight = F.aggregate(covering, F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
-        sums += [
-            F.coalesce(F.sum(F.col("revenue") * weight), F.lit(0)).alias(f"_rev_{d}"),
+        weight = F.aggregate(F.filter("conversion_days", covers), F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
+        per_order += [
+            F.sum(F.col("revenue") * weight).alias(f"_rev_{d}"),
+            F.sum(F.when(inside, F.col("orders"))).alias(f"_single_{d}"),
+            F.max(inside).alias(f"_hit_{d}"),
+        ]
+        per_user_sums += [
+            F.coalesce(F.sum(f"_rev_{d}"), F.lit(0)).alias(f"_rev_{d}"),
             (
-                F.coalesce(F.sum(F.when(inside, F.col("orders"))), F.lit(0))
-                + F.count_distinct(F.when(inside, F.col("order_id")))
+                F.coalesce(F.sum(f"_single_{d}"), F.lit(0))
+                + F.count(F.when(F.col("order_id").isNotNull() & F.col(f"_hit_{d}"), F.lit(1)))
             ).alias(f"_ord_{d}"),
         ]
-    per_user = joined.groupBy(*keys).agg(*sums)
+    per_user = joined.groupBy(*keys, "order_id").agg(*per_order).groupBy(*keys).agg(*per_user_sums)
     stacked = F.explode(
         F.array(
             *[
