@@ -235,17 +235,25 @@ def heavy_buyer_accounts(orders: DataFrame, min_share: float = 0.01) -> DataFram
     )
 
 
-def stratified_conversion_sample(conversions: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def stratified_conversion_sample(
+    conversions: DataFrame, fraction: float = 0.01, seed: int = 7, rows_per_bucket: int = 50_000
+) -> DataFrame:
     """Exactly max(1, round(fraction * rows)) random rows of every cohort, without replacement.
 
     Each row gets a uniform random key; a cohort's sample is its rows with
-    the smallest keys.  To keep the per-cohort ranking small, rows are first
-    pre-filtered with a per-cohort threshold comfortably above the needed
-    fraction; cohorts whose pre-filter falls short are re-ranked on all of
-    their rows, so the result is exact either way.
+    the smallest keys.  Rows are first pre-filtered with a per-cohort
+    threshold comfortably above the needed fraction (cohorts whose
+    pre-filter falls short keep all their rows, so the result is exact
+    either way).  The pool of a cohort is then cut into key buckets of about
+    ``rows_per_bucket`` rows; a per-cohort histogram of the buckets finds the
+    one holding the k-th smallest key.  Buckets below it are taken whole and
+    only that bucket is ranked, so no task ranks more than about one bucket
+    however large a cohort is.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
+    if rows_per_bucket < 1:
+        raise ValueError("rows_per_bucket must be positive")
     per_hundred = int(round(fraction * 100))
     rows = with_cohort_columns(conversions).withColumn("_u", F.rand(seed))
     counts = rows.groupBy(*K).agg(F.count(F.lit(1)).alias("_r"))
@@ -257,15 +265,30 @@ def stratified_conversion_sample(conversions: DataFrame, fraction: float = 0.01,
     plan = counts.withColumn("_k", need).withColumn("_p", F.least(F.lit(1.0), margin / F.col("_r")))
     cond = [rows[c].eqNullSafe(plan[c]) for c in K]
     candidates = rows.join(plan, cond, "inner").select(rows["*"], "_k", "_p")
-    pre = candidates.where(F.col("_u") < F.col("_p"))
-    got = pre.groupBy(*K).agg(F.count(F.lit(1)).alias("_got"))
+    got = candidates.where(F.col("_u") < F.col("_p")).groupBy(*K).agg(F.count(F.lit(1)).alias("_got"))
     short = plan.join(got, [plan[c].eqNullSafe(got[c]) for c in K], "left").where(
         F.coalesce(F.col("_got"), F.lit(0)) < F.col("_k")
     ).select(*[plan[c] for c in K]).withColumn("_short", F.lit(True))
     flagged = candidates.join(short, [candidates[c].eqNullSafe(short[c]) for c in K], "left").select(
-        candidates["*"], "_short"
+        candidates["*"], F.when(F.col("_short").isNotNull(), F.lit(1.0)).otherwise(F.col("_p")).alias("_pe")
     )
-    pool = flagged.where((F.col("_u") < F.col("_p")) | F.col("_short").isNotNull())
-    order = Window.partitionBy(*K).orderBy("_u")
-    picked = pool.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= F.col("_k"))
-    return picked.select("user_id", "conversion_date", "country", "channel", "received_at", "week")
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(float(rows_per_bucket)))).cast("long")
+    bucket = F.least(F.col("_nb") - 1, F.floor(F.col("_u") / F.col("_pe") * F.col("_nb"))).cast("long")
+    pool = flagged.where(F.col("_u") < F.col("_pe")).withColumn("_nb", buckets).withColumn("_b", bucket)
+    hist = pool.groupBy(*K, "_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    running = F.sum("_n").over(
+        Window.partitionBy(*K).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    cum = hist.withColumn("_cum", running)
+    cuts = cum.where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
+        *K, F.col("_b").alias("_cut"), (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_take")
+    )
+    placed = pool.join(cuts, [pool[c].eqNullSafe(cuts[c]) for c in K], "inner").select(
+        pool["*"], "_cut", "_take"
+    )
+    whole = placed.where(F.col("_b") < F.col("_cut"))
+    edge = placed.where(F.col("_b") == F.col("_cut"))
+    order = Window.partitionBy(*K, "_b").orderBy("_u")
+    ranked = edge.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= F.col("_take"))
+    columns = ["user_id", "conversion_date", "country", "channel", "received_at", "week"]
+    return whole.select(*columns).unionByName(ranked.select(*columns))

@@ -19,6 +19,8 @@ import pytest
 
 from cohortlens.plans import jobs
 from cohortlens.plans.expected_sql import expected_sql
+from cohortlens.plans.quality_views import stratified_conversion_sample
+from tests.conftest import conversions_df
 
 TABLES = ("conversion_table", "orders_table", "spend_table", "targets_table")
 
@@ -125,3 +127,19 @@ def test_report_bundle_replaces_its_tables(spark, data_dir):
         assert written.columns == want.columns
         assert written.exceptAll(want).count() == 0
         assert want.exceptAll(written).count() == 0
+
+
+def test_sample_is_exact_when_cohorts_span_many_buckets(spark):
+    # One large cohort with exact repeats, one small cohort, and a NULL-keyed cohort.
+    rows = [(i % 700, "2024-01-01", "US", "paid") for i in range(3000)]
+    rows += [(5, "2024-01-02", "DE", "organic")] * 40
+    rows += [(None, None, None, None)] * 3
+    df = conversions_df(spark, rows)
+    for per_bucket in (1, 3, 50_000):
+        for fraction in (0.01, 0.3):
+            got = stratified_conversion_sample(df, fraction=fraction, rows_per_bucket=per_bucket).collect()
+            sizes = Counter((r["week"], r["country"], r["channel"]) for r in got)
+            for (country, n) in (("US", 3000), ("DE", 40), (None, 3)):
+                want = max(1, math.floor(fraction * n + 0.5))
+                match = [v for (w, c, h), v in sizes.items() if c == country]
+                assert match == [want], (per_bucket, fraction, country, sizes)
