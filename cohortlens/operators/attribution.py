@@ -68,17 +68,18 @@ def order_facts(orders: DataFrame) -> DataFrame:
     per (day, order) with ``orders`` 0 and their ``order_id`` set, to be
     counted distinctly.
 
-    Lines are shuffled by (user, order) so that a guest account is spread by
-    order id; the day count per order is a window over that same partitioning,
-    and the final per-day aggregation merges map-side before it shuffles.
+    Lines are first summed per (user, order, day) with map-side partial
+    aggregation, so exact copies of a line, however many, collapse before any
+    shuffle and a guest account is spread by order id.  The day count per
+    order is then a window over those aggregated rows, and the final per-day
+    aggregation merges map-side before it shuffles.
     """
     return order_facts_from_lines(order_lines(orders))
 
 
 def order_facts_from_lines(lines: DataFrame) -> DataFrame:
     """``order_facts`` from rows ``user_id, order_id, order_day, revenue`` (known buyers only)."""
-    spread = lines.repartition("user_id", "order_id")
-    per_order_day = spread.groupBy("user_id", "order_id", "order_day").agg(F.sum("revenue").alias("revenue"))
+    per_order_day = lines.groupBy("user_id", "order_id", "order_day").agg(F.sum("revenue").alias("revenue"))
     days_of_order = F.count(F.lit(1)).over(Window.partitionBy("user_id", "order_id"))
     flagged = per_order_day.withColumn("_days", days_of_order)
     single = F.col("_days") == 1
