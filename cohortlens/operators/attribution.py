@@ -117,6 +117,28 @@ def conversion_window_revenue(
     )
 
 
+def conversion_window_revenues(groups: DataFrame, facts: DataFrame, windows, keys=GROUP_KEY) -> DataFrame:
+    """Window revenue per conversion group for several windows from one range join at the longest.
+
+    Adds ``revenue_<d>d`` (DECIMAL, 0 without orders) for every ``d`` in
+    ``windows``: rows x revenue of order days ``[day, day + d - 1]``.
+    """
+    windows = sorted({int(d) for d in windows})
+    if not windows or windows[0] < 1:
+        raise ValueError("windows must be positive day counts")
+    left = groups.withColumn("_window_end", F.date_add("conversion_day", windows[-1] - 1))
+    joined = join_order_days(left, facts.select("user_id", "order_day", "revenue"), "conversion_day", "_window_end")
+    offset = F.datediff("order_day", "conversion_day")
+    return joined.groupBy(*keys, "conversion_rows").agg(
+        *[
+            (F.coalesce(F.sum(F.when(offset < d, F.col("revenue"))), F.lit(0)) * F.col("conversion_rows")).alias(
+                f"revenue_{d}d"
+            )
+            for d in windows
+        ]
+    )
+
+
 def user_window_revenue(group_revenue: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
     """Window revenue per (user, cohort), summed over the user's conversion days."""
     return group_revenue.groupBy(*keys).agg(F.sum("revenue_5w").alias("revenue_5w"))

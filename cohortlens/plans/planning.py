@@ -382,21 +382,17 @@ def user_profitability_model(
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    from cohortlens.operators.attribution import conversion_window_revenue, daily_order_revenue
+    from cohortlens.operators.attribution import conversion_window_revenues, daily_order_revenue
     from cohortlens.operators.profitability import allocate_cohort_cost, cohort_cpa
 
     groups = conversion_groups(assign_cohorts(conversions))
-    daily = daily_order_revenue(orders)
     costs = cohort_cpa(groups, spend_actuals(spend))
-    label_rows = allocate_cohort_cost(conversion_window_revenue(groups, daily, 35), costs)
-    first_week = conversion_window_revenue(groups, daily, 7).select(
-        "user_id", "conversion_day", *K, F.col("revenue_5w").alias("revenue_7d")
-    )
+    revenues = conversion_window_revenues(groups, daily_order_revenue(orders), [7, 35])
+    label_rows = allocate_cohort_cost(revenues.withColumnRenamed("revenue_35d", "revenue_5w"), costs)
     keys = ["user_id", "conversion_day", *K]
     rows = (
         label_rows.where(F.col("is_profitable").isNotNull())
-        .join(first_week, [label_rows[k].eqNullSafe(first_week[k]) for k in keys], "inner")
-        .select(*[label_rows[k] for k in keys], "revenue_7d", "cpa", "is_profitable")
+        .select(*keys, "revenue_7d", "cpa", "is_profitable")
         .withColumns(
             {
                 "revenue_7d": as_double(F.col("revenue_7d")),
