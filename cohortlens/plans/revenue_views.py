@@ -22,6 +22,7 @@ from cohortlens.operators.attribution import (
     conversion_groups,
     conversion_spans,
     conversion_window_revenue,
+    conversion_window_revenues,
     daily_order_revenue,
     order_facts,
     order_frequency,
@@ -155,15 +156,8 @@ def profitability_by_window(
     window, so the join and the shuffle happen once whatever the number of
     windows.
     """
-    longest = max(windows)
-    pairs = _window_pairs(conversions, orders, longest)
-    offset = F.datediff("order_day", "conversion_day")
-    sums = [
-        (F.coalesce(F.sum(F.when(offset < d, F.col("revenue"))), F.lit(0)) * F.col("conversion_rows")).alias(f"_rev_{d}")
-        for d in windows
-    ]
-    per_group = pairs.groupBy("user_id", "conversion_day", *K, "conversion_rows").agg(*sums)
     cohorts = assign_cohorts(conversions)
+    per_group = conversion_window_revenues(conversion_groups(cohorts), daily_order_revenue(orders), windows)
     costs = cohort_cpa(cohorts, spend_actuals(spend)).select(*K, "cpa")
     with_cost = per_group.join(costs, K, "left")
     stacked = with_cost.select(
@@ -171,7 +165,7 @@ def profitability_by_window(
         *K,
         "cpa",
         F.explode(
-            F.array(*[F.struct(F.lit(d).alias("window_days"), F.col(f"_rev_{d}").alias("revenue")) for d in windows])
+            F.array(*[F.struct(F.lit(d).alias("window_days"), F.col(f"revenue_{d}d").alias("revenue")) for d in windows])
         ).alias("_w"),
     ).select("user_id", *K, "cpa", "_w.window_days", "_w.revenue")
     profit = as_double(F.col("revenue")) - F.col("cpa")
