@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, token_counts
+from cohortlens.llm import byte_bpe, decontamination, licences, token_counts
 from cohortlens.llm.storage import read_table, run_folder
 
 #: Texts with more tokens than this do not fit the context of the model they are meant for.
@@ -39,3 +39,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     decoded = byte_bpe.decode(digests, ranks_file)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, with the places of the main ones."""
+    return licences.scan_licences(read_table(spark, folder, "documents"))
+
+
+def test_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return decontamination.contained_items(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
