@@ -33,8 +33,8 @@ def with_shingles(texts: DataFrame) -> DataFrame:
     others = [name for name in texts.columns if name != "text"]
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
     runs = F.transform(
-        F.sequence(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1)),
-        lambda at: F.xxhash64(F.slice("words", at, SHINGLE_WORDS)),
+        F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS),
+        lambda at: F.xxhash64(*(F.get("words", at + step) for step in range(SHINGLE_WORDS))),
     )
     return texts.select(*others, F.array_remove(words, "").alias("words")).select(
         *others, F.when(F.size("words") >= SHINGLE_WORDS, runs).otherwise(F.array().cast("array<bigint>")).alias("shingles")
@@ -74,7 +74,8 @@ def contained_items(
     texts = documents.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     candidates = (
         with_shingles(texts)
-        .select("doc_id", "text_key", F.size("shingles").alias("doc_size"), F.explode("shingles").alias("shingle"))
+        .withColumn("doc_size", F.size("shingles"))  # before the explode, or every row would carry the array
+        .select("doc_id", "text_key", "doc_size", F.explode("shingles").alias("shingle"))
         .join(minima, "shingle")
         .where(F.col("doc_size") >= F.lit(containment) * F.col("item_size"))
         .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.col("item_id").alias("item_key"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, decontamination, licences, token_counts
+from cohortlens.llm import byte_bpe, decontamination, licences, near_duplicates, token_counts
 from cohortlens.llm.storage import read_table, run_folder
 
 #: Texts with more tokens than this do not fit the context of the model they are meant for.
@@ -46,8 +46,13 @@ def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return licences.scan_licences(read_table(spark, folder, "documents"))
 
 
-def test_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     return decontamination.contained_items(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and its number of links."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
