@@ -29,7 +29,11 @@ BROADCAST_MINIMA = 500_000
 
 
 def with_shingles(texts: DataFrame) -> DataFrame:
-    """Replaces ``text`` by ``shingles``: hashes of all runs of five words; case and punctuation don't count."""
+    """Replaces ``text`` by ``shingles``: hashes of all runs of five words; case and punctuation don't count.
+
+    Filters on the result, and a plain ``explode`` of it, would be pushed below and
+    split the text again for every word; ``explode_outer`` is not.
+    """
     others = [name for name in texts.columns if name != "text"]
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
     runs = F.transform(
@@ -47,7 +51,7 @@ def item_minima(items: DataFrame, containment: float, miss_chance: float) -> Dat
     minima = F.array(
         *(F.array_min(F.transform("shingles", lambda s: F.struct(F.xxhash64(s, F.lit(k)), s.alias("s"))))["s"] for k in range(orders))
     )
-    return items.select("item_id", "item_size", F.explode(F.array_distinct(minima)).alias("shingle"))
+    return items.select("item_id", "item_size", F.explode_outer(F.array_distinct(minima)).alias("shingle"))
 
 
 def contained_items(
@@ -64,7 +68,6 @@ def contained_items(
         with_shingles(items.select("item_id", "text"))
         .withColumn("shingles", F.array_distinct("shingles"))
         .withColumn("item_size", F.size("shingles"))
-        .where("item_size > 0")
         .withColumn("item_key", F.xxhash64("item_id", "shingles"))
     )
     minima = item_minima(items.drop("item_id").withColumnRenamed("item_key", "item_id"), containment, miss_chance)
@@ -75,7 +78,7 @@ def contained_items(
     candidates = (
         with_shingles(texts)
         .withColumn("doc_size", F.size("shingles"))  # before the explode, or every row would carry the array
-        .select("doc_id", "text_key", "doc_size", F.explode("shingles").alias("shingle"))
+        .select("doc_id", "text_key", "doc_size", F.explode_outer("shingles").alias("shingle"))
         .join(minima, "shingle")
         .where(F.col("doc_size") >= F.lit(containment) * F.col("item_size"))
         .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.col("item_id").alias("item_key"))

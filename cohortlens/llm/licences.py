@@ -63,7 +63,7 @@ def word_rarity(words: DataFrame, licences: tuple[Licence, ...]) -> dict[str, fl
     """Inverse document frequency over all rows of ``words``, of the words in the notices only."""
     vocabulary = sorted({word for licence in licences for word in licence.notice.split()})
     counts = (
-        words.select(F.explode(F.concat(F.array_intersect("words", _strings(vocabulary)), _strings([""]))).alias("word"))
+        words.select(F.explode_outer(F.concat(F.array_intersect("words", _strings(vocabulary)), _strings([""]))).alias("word"))
         .groupBy("word")
         .count()
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, decontamination, licences, near_duplicates, token_counts
+from cohortlens.llm import byte_bpe, decontamination, licences, near_duplicates, personal_data, token_counts, toxicity
 from cohortlens.llm.storage import read_table, run_folder
 
 #: Texts with more tokens than this do not fit the context of the model they are meant for.
@@ -19,6 +19,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """True for the quarter of documents whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it overflows the context; the cache starts empty."""
     counts = token_counts.count_tokens(
@@ -56,3 +61,25 @@ def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to, and its number of links."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def toxicity_model(spark: SparkSession, folder: str, documents: DataFrame) -> toxicity.Model:
+    return toxicity.train(documents, read_table(spark, folder, "labels").where(~held_out()))
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, and whether its label was kept from the model."""
+    documents = read_table(spark, folder, "documents")
+    scores = toxicity.score_documents(documents, toxicity_model(spark, folder, documents))
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, a digest and a list of the personal data found in every document."""
+    documents = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.learn_selector(documents))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("strict", 256).alias("base_sha256"), "spans"
+    )
