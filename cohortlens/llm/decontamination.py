@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.storage import written
+
 SHINGLE_WORDS = 5
 #: The share of an item's shingles that a document must hold.
 CONTAINMENT = 0.8
@@ -54,16 +56,8 @@ def item_minima(items: DataFrame, containment: float, miss_chance: float) -> Dat
     return items.select("item_id", "item_size", F.explode_outer(F.array_distinct(minima)).alias("shingle"))
 
 
-def contained_items(
-    documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT, miss_chance: float = MISS_CHANCE
-) -> DataFrame:
-    """``doc_id, item_id, containment``: every item that a document contains, once.
-
-    ``items`` has ``item_id, text``.  Items under five words, and NULL and empty
-    texts on either side, have no shingles and match nothing.  Rows with equal
-    ids are judged each by its own text and reported once per id with the largest
-    containment; NULL ids form one id.  Other columns are ignored.
-    """
+def items_in_texts(documents: DataFrame, items: DataFrame, containment: float, miss_chance: float) -> DataFrame:
+    """``doc_id, text_key, item_id, containment`` for every row and item that it contains; repeated rows repeat."""
     items = (
         with_shingles(items.select("item_id", "text"))
         .withColumn("shingles", F.array_distinct("shingles"))
@@ -86,11 +80,35 @@ def contained_items(
     )
     # Only documents with a candidate are read again for the exact comparison.
     same_row = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
-    found = (
-        with_shingles(texts.join(candidates.hint("shuffle_hash"), same_row).select("doc_id", "item_key", "text"))
+    return (
+        with_shingles(texts.join(candidates.hint("shuffle_hash"), same_row).select("doc_id", "text_key", "item_key", "text"))
         .withColumnRenamed("shingles", "doc_shingles")
         .join(items, "item_key")
         .withColumn("containment", F.size(F.array_intersect("shingles", "doc_shingles")) / F.col("item_size"))
         .where(F.col("containment") >= containment)
+        .select("doc_id", "text_key", "item_id", "containment")
     )
+
+
+def contained_items(
+    documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT, miss_chance: float = MISS_CHANCE
+) -> DataFrame:
+    """``doc_id, item_id, containment``: every item that a document contains, once.
+
+    ``items`` has ``item_id, text``.  Items under five words, and NULL and empty
+    texts on either side, have no shingles and match nothing.  Rows with equal
+    ids are judged each by its own text and reported once per id with the largest
+    containment; NULL ids form one id.  Other columns are ignored.
+    """
+    found = items_in_texts(documents, items, containment, miss_chance)
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+
+
+def without_items(
+    documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT, miss_chance: float = MISS_CHANCE
+) -> DataFrame:
+    """The rows of ``documents`` that contain none of ``items``, with all their columns."""
+    found = items_in_texts(documents, items, containment, miss_chance)
+    found = written(found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct(), "leaks")
+    same_row = documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_key"])
+    return documents.join(found, same_row, "left_anti")
