@@ -5,7 +5,8 @@ views named ``conversion_table``, ``orders_table``, ``spend_table`` and
 ``targets_table``.  It is written independently of the DataFrame code, so
 agreement between the two is evidence that both read the rules the same way.
 A statement built on another query's result names it as ``{{query}}``; the
-other statement is put there as a subquery.
+other statement is put there as a subquery.  ``parts/`` holds statements that several
+queries share.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import re
 HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+INCLUDE = re.compile(r"\{\{([\w/]+)\}\}")
 
 
 def expected_sql(name: str) -> str:
