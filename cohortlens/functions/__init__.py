@@ -1,61 +0,0 @@
-"""Column-level building blocks: calendar cuts and report formulas."""
-
-from cohortlens.functions.dates import is_monday, monday_of, month_of, utc_day, utc_hour
-from cohortlens.functions.metrics import (
-    DECLINING,
-    DEFAULT_THRESHOLDS,
-    EQUAL_WEIGHTS,
-    IMPROVING,
-    MAINTAIN,
-    NO_CHANGE,
-    NO_PRIOR_WEEK,
-    SCALE_DOWN,
-    SCALE_UP,
-    as_double,
-    composite_score,
-    cost_per_acquisition,
-    minmax_score,
-    profitability_flag,
-    recommendation_tier,
-    return_on_ad_spend,
-    round_half_away,
-    safe_div,
-    scale_adjusted_score,
-    target_attainment,
-    target_variance,
-    trend_direction,
-    user_profit,
-    zero_if_null,
-)
-
-__all__ = [
-    "DECLINING",
-    "DEFAULT_THRESHOLDS",
-    "EQUAL_WEIGHTS",
-    "IMPROVING",
-    "MAINTAIN",
-    "NO_CHANGE",
-    "NO_PRIOR_WEEK",
-    "SCALE_DOWN",
-    "SCALE_UP",
-    "as_double",
-    "composite_score",
-    "cost_per_acquisition",
-    "is_monday",
-    "minmax_score",
-    "monday_of",
-    "month_of",
-    "profitability_flag",
-    "recommendation_tier",
-    "return_on_ad_spend",
-    "round_half_away",
-    "safe_div",
-    "scale_adjusted_score",
-    "target_attainment",
-    "target_variance",
-    "trend_direction",
-    "user_profit",
-    "utc_day",
-    "utc_hour",
-    "zero_if_null",
-]

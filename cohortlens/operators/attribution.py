@@ -145,90 +145,68 @@ def user_window_revenue(group_revenue: DataFrame, keys=USER_COHORT_KEY) -> DataF
 
 
 def conversion_spans(groups: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
-    """First and last conversion day per (user, cohort).
-
-    All conversion days of one weekly (or monthly) cohort lie less than a
-    window apart, so the union of their windows is the single day range
-    ``[first, last + days - 1]``.
-    """
+    """First and last conversion day per (user, cohort)."""
     return groups.groupBy(*keys).agg(
         F.min("conversion_day").alias("first_day"), F.max("conversion_day").alias("last_day")
     )
 
 
-def user_window_orders(
-    spans: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY
-) -> DataFrame:
-    """Distinct orders per (user, cohort) inside the union of its windows; 0 when none."""
-    left = spans.withColumn("_window_end", F.date_add("last_day", days - 1))
-    joined = join_order_days(left, facts.select("user_id", "order_day", "orders", "order_id"), "first_day", "_window_end")
-    return joined.groupBy(*keys).agg(
-        (F.coalesce(F.sum("orders"), F.lit(0)) + F.count_distinct("order_id")).alias("orders_5w")
-    )
-
-
-def conversion_day_sets(groups: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
-    """Per (user, cohort): first and last conversion day and the (day, rows) pairs between.
+def conversion_steps(groups: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
+    """Each conversion day of a (user, cohort) with the one before it, and the last of all.
 
-    A weekly cohort has at most 7 conversion days (a monthly one 31), so the
-    array is bounded by the calendar, not by the number of rows.
+    A weekly cohort has at most 7 conversion days (a monthly one 31), so the window
+    is bounded by the calendar, not by the number of rows.
     """
-    return groups.groupBy(*keys).agg(
-        F.min("conversion_day").alias("first_day"),
-        F.max("conversion_day").alias("last_day"),
-        F.collect_list(F.struct(F.col("conversion_day").alias("d"), F.col("conversion_rows").alias("n"))).alias(
-            "conversion_days"
-        ),
+    own = Window.partitionBy(*keys)
+    return groups.select(
+        *keys,
+        "conversion_day",
+        "conversion_rows",
+        F.lag("conversion_day").over(own.orderBy("conversion_day")).alias("previous_day"),
+        F.max("conversion_day").over(own).alias("last_day"),
     )
 
 
-def _covered_by(days: int):
-    """Predicate on a (d, n) element: the order day lies in the ``days``-day window from d."""
-    return lambda x: (x["d"] <= F.col("order_day")) & (F.col("order_day") <= F.date_add(x["d"], days - 1))
-
-
 def window_user_metrics(
-    day_sets: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY
+    steps: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY
 ) -> DataFrame:
     """Window revenue and distinct window orders per (user, cohort) from a single range join.
 
-    Each order day inside ``[first, last + days - 1]`` is matched once; its
-    revenue counts once for every conversion row whose own window covers the
-    day (so repeated rows and overlapping windows multiply revenue), while its
-    orders count once per (user, cohort) when some conversion day's window
-    covers it.
+    ``steps`` comes from ``conversion_steps``.  Revenue counts once for every
+    conversion row whose own window covers the order day (so repeated rows and
+    overlapping windows multiply revenue), while an order counts once per
+    (user, cohort) when some conversion day's window covers it.
     """
-    return windows_user_metrics(day_sets, facts, [days], keys).drop("window_days")
+    return windows_user_metrics(steps, facts, [days], keys).drop("window_days")
 
 
 def windows_user_metrics(
-    day_sets: DataFrame, facts: DataFrame, windows, keys=USER_COHORT_KEY
+    steps: DataFrame, facts: DataFrame, windows, keys=USER_COHORT_KEY
 ) -> DataFrame:
     """``window_user_metrics`` for several window lengths from one range join at the longest.
 
-    Returns one row per (window_days, user, cohort).  An order day counts for
-    a window of ``d`` days when some conversion day ``c`` of the group has
-    ``c <= day <= c + d - 1``; revenue weights and distinct orders are taken
-    per window as conditional aggregates of the same joined rows, so the join
-    and its shuffle happen once.
+    Returns one row per (window_days, user, cohort).  Every order day is joined to
+    the conversion days whose window covers it.  Its revenue adds up over them;
+    its orders count only at the first of them, the one whose previous conversion
+    day's window does not reach the order day.  All windows are conditional
+    aggregates of the same joined rows, so the join and its shuffle happen once.
     """
     windows = sorted({int(d) for d in windows})
     if not windows or windows[0] < 1:
         raise ValueError("windows must be positive day counts")
-    left = day_sets.withColumn("_window_end", F.date_add("last_day", windows[-1] - 1))
-    joined = join_order_days(left, facts, "first_day", "_window_end")
+    left = steps.withColumn("_window_end", F.date_add("conversion_day", windows[-1] - 1))
+    joined = join_order_days(left, facts, "conversion_day", "_window_end")
     # Distinct orders without one distinct aggregate per window (which would
     # expand every joined row once per window): first one row per
     # (user, cohort, order_id), where rows of single-day orders share a NULL
     # order_id and carry their counts, then one row per (user, cohort).
     per_order, per_user_sums = [], []
     for d in windows:
-        covers = _covered_by(d)
-        inside = F.exists("conversion_days", covers)
-        weight = F.aggregate(F.filter("conversion_days", covers), F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
+        inside = F.col("order_day") < F.date_add("conversion_day", d)
+        covered_before = F.coalesce(F.col("order_day") < F.date_add("previous_day", d), F.lit(False))
         per_order += [
-            F.sum(F.col("revenue") * weight).alias(f"_rev_{d}"),
-            F.sum(F.when(inside, F.col("orders"))).alias(f"_single_{d}"),
+            F.sum(F.when(inside, F.col("revenue") * F.col("conversion_rows"))).alias(f"_rev_{d}"),
+            F.sum(F.when(inside & ~covered_before, F.col("orders"))).alias(f"_single_{d}"),
             F.max(inside).alias(f"_hit_{d}"),
         ]
         per_user_sums += [

@@ -73,11 +73,6 @@ def align_to_targets(targets: DataFrame, *actuals: DataFrame) -> DataFrame:
     return out
 
 
-def conversion_actuals(conversions: DataFrame) -> DataFrame:
-    """``actual_conversions`` per cohort from raw conversion rows."""
-    return cohort_conversions(assign_cohorts(conversions)).select(*COHORT_KEY, "actual_conversions")
-
-
 def spend_actuals(spend: DataFrame) -> DataFrame:
     """``spend_total`` per stored spend cohort, with column pruning at the scan."""
     return cohort_spend(spend.select(*COHORT_KEY, "spend")).select(*COHORT_KEY, "spend_total")

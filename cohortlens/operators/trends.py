@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortlens.functions.metrics import safe_div, trend_direction
+from cohortlens.functions.metrics import safe_div
 from cohortlens.operators.cohorts import SERIES_KEY
 
 
@@ -31,8 +31,3 @@ def previous_value(value: Column, window: WindowSpec | None = None) -> Column:
 def week_over_week_ratio(value: Column, window: WindowSpec | None = None) -> Column:
     """value / previous row's value; NULL when the previous value is 0 or NULL."""
     return safe_div(value, previous_value(value, window))
-
-
-def week_over_week_direction(value: Column, window: WindowSpec | None = None) -> Column:
-    """Label of the unrounded week-over-week ratio (see ``trend_direction``)."""
-    return trend_direction(week_over_week_ratio(value, window), previous_value(value, window))

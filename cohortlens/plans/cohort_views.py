@@ -49,16 +49,17 @@ def cohort_conversion_counts(conversions: DataFrame) -> DataFrame:
     )
 
 
-def approx_cohort_conversions(conversions: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct converted users per cohort.
+def approx_cohort_conversions(conversions: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct converted users per cohort, with a standard error of about 0.8%.
 
-    The sketch is duplicate-insensitive, merges map-side and has a fixed size
-    per cohort, so a hot cohort costs no more memory than a cold one.
+    The sketch is duplicate-insensitive and merges map-side.  It holds single
+    values while a cohort is small and grows to at most ``2 ** log2_registers``
+    registers, so a hot cohort's size is bounded.
     """
     return (
         assign_cohorts(conversions)
         .groupBy(*K)
-        .agg(F.approx_count_distinct("user_id", rsd=relative_sd).cast("long").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_registers)).cast("long").alias("approx_users"))
     )
 
 
@@ -100,7 +101,8 @@ def spend_week_over_week(spend: DataFrame) -> DataFrame:
     """
     totals = spend_actuals(spend).withColumn("_day", F.unix_date("week"))
     w = Window.partitionBy("country", "channel").orderBy("_day").rangeBetween(-7, -7)
-    prior = F.sum("spend_total").over(w)
+    # For a NULL week the frame would hold the row itself.
+    prior = F.when(F.col("week").isNotNull(), F.sum("spend_total").over(w))
     out = totals.select(
         *K,
         as_double(F.col("spend_total")).alias("spend"),
@@ -319,7 +321,7 @@ def calendar_trend_momentum(conversions: DataFrame, targets: DataFrame) -> DataF
     clean = _series_without_repeated_weeks(att).withColumn("_day", F.unix_date("week"))
     series = Window.partitionBy("country", "channel").orderBy("_day")
     rolling = F.avg("a").over(series.rangeBetween(-21, 0))
-    prev = F.max("a").over(series.rangeBetween(-7, -7))
+    prev = F.when(F.col("week").isNotNull(), F.max("a").over(series.rangeBetween(-7, -7)))
     ratio = safe_div(F.col("a"), F.col("prev_week_attainment"))
     return (
         clean.withColumns({"prev_week_attainment": prev, "_rolling": rolling})

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans import channel_views, cohort_views, planning, quality_views, reports, revenue_views
-from cohortlens.plans.storage import job_folder, new_run_id, remove_own_folder, replace_table, stage
+from cohortlens.plans.storage import job_folder, publish_run, published_run, run_folder, stage
 from cohortlens.sources.tables import CONVERSIONS, ORDERS, SPEND, TARGETS, Inputs, load_inputs, read_table
 
 
@@ -163,12 +163,10 @@ def off_week_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_off_week_rows(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Write off-week spend and target rows to ``quarantine`` and the clean rows beside it."""
     i = _inputs(spark, folder)
-    base = job_folder(spark, "week_quarantine", output_dir)
-    bad = cohort_views.off_week_rows(i.spend, i.targets)
-    replace_table(bad, os.path.join(base, "quarantine"))
-    replace_table(cohort_views.on_week_rows(i.spend), os.path.join(base, "clean", SPEND))
-    replace_table(cohort_views.on_week_rows(i.targets), os.path.join(base, "clean", TARGETS))
-    return spark.read.parquet(os.path.join(base, "quarantine"))
+    run = run_folder(spark, "week_quarantine", output_dir)
+    stage(cohort_views.on_week_rows(i.spend), os.path.join(run, "clean", SPEND))
+    stage(cohort_views.on_week_rows(i.targets), os.path.join(run, "clean", TARGETS))
+    return stage(cohort_views.off_week_rows(i.spend, i.targets), os.path.join(run, "quarantine"))
 
 
 # ------------------------------------------------------------------ revenue and windows
@@ -284,9 +282,7 @@ def cohort_scorecard(spark: SparkSession, folder: str, output_dir: str | None =
         reports.post_conversion_profitability(i.conversions, i.orders, i.spend),
         reports.channel_prioritization(i.conversions, i.orders, i.spend),
     )
-    path = os.path.join(job_folder(spark, "cohort_scorecard", output_dir), "scorecard")
-    replace_table(card, path)
-    return spark.read.parquet(path)
+    return stage(card, os.path.join(run_folder(spark, "cohort_scorecard", output_dir), "scorecard"))
 
 
 # ------------------------------------------------------------------ input quality
@@ -307,9 +303,7 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_conversions(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Write conversions without exact copies (with their copy count) and return the written rows."""
     dedup = quality_views.deduplicated_conversions(read_table(spark, folder, CONVERSIONS))
-    path = os.path.join(job_folder(spark, "deduplicated_conversions", output_dir), CONVERSIONS)
-    replace_table(dedup, path)
-    return spark.read.parquet(path)
+    return stage(dedup, os.path.join(run_folder(spark, "deduplicated_conversions", output_dir), CONVERSIONS))
 
 
 def first_conversion_per_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,7 +344,10 @@ def stratified_conversion_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def targets_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.targets_merge(read_table(spark, folder, TARGETS))
+    """The current plan; rows count as loaded in the order of their files' times, and by position in a file."""
+    stored = read_table(spark, folder, TARGETS)
+    loaded = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return planning.targets_merge(stored.withColumn("load_order", loaded))
 
 
 def conversion_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +366,7 @@ def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
-    return planning.budget_reallocation(i.conversions, i.orders, i.spend)
+    return planning.budget_reallocation(i.conversions, i.orders, i.spend, i.targets)
 
 
 def user_ltv_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,16 +387,19 @@ BUNDLE = ("metrics_vs_targets", "post_conversion_profitability", "trend_momentum
 def report_bundle(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Run the four weekly reports on one snapshot of the inputs and write each as its own table.
 
-    Each input is listed and read once and kept (memory, then disk) for all
-    four reports.  Every report is first written completely to a staging
-    folder of this run; only when all four are staged are the published
-    tables overwritten, so a failed run leaves the previous tables intact
-    and a rerun replaces rather than appends.
+    The columns that the reports need are read once and kept (memory, then disk)
+    for all four.  Each run writes to a folder of its own and is published as its
+    last step, so a failed run leaves the previous tables as they were.
     """
     base = job_folder(spark, "report_bundle", output_dir)
-    staging = os.path.join(base, "_staging", new_run_id())
+    run = run_folder(spark, "report_bundle", output_dir)
     snapshot = _inputs(spark, folder, validate=True)
-    kept = Inputs(*(df.persist() for df in (snapshot.conversions, snapshot.orders, snapshot.spend, snapshot.targets)))
+    kept = Inputs(
+        snapshot.conversions.select("user_id", "conversion_date", "country", "channel").persist(),
+        snapshot.orders.select("order_id", "user_id", "order_date", "revenue").persist(),
+        snapshot.spend.select("week", "country", "channel", "spend").persist(),
+        snapshot.targets.persist(),
+    )
     try:
         built = {
             "metrics_vs_targets": reports.metrics_vs_targets(kept.conversions, kept.orders, kept.spend, kept.targets),
@@ -409,20 +409,17 @@ def report_bundle(spark: SparkSession, folder: str, output_dir: str | None = Non
             "trend_momentum": reports.trend_momentum(kept.conversions, kept.spend, kept.targets),
             "channel_prioritization": reports.channel_prioritization(kept.conversions, kept.orders, kept.spend),
         }
-        staged = {name: stage(df, os.path.join(staging, name)) for name, df in built.items()}
-        counts = {name: df.count() for name, df in staged.items()}
-        for name, df in staged.items():
-            replace_table(df, os.path.join(base, name))
+        rows = [(name, stage(built[name], os.path.join(run, name)).count()) for name in BUNDLE]
     finally:
         for df in (kept.conversions, kept.orders, kept.spend, kept.targets):
             df.unpersist()
-    remove_own_folder(spark, staging)
-    rows = [(name, int(counts[name])) for name in BUNDLE]
+    publish_run(spark, base, run)
     return spark.createDataFrame(rows, "report_name string, rows_written bigint")
 
 
 def read_bundle_table(spark: SparkSession, name: str, output_dir: str | None = None) -> DataFrame:
-    return spark.read.parquet(os.path.join(job_folder(spark, "report_bundle", output_dir), name))
+    """A report of the bundle that was published last."""
+    return spark.read.parquet(os.path.join(published_run(spark, job_folder(spark, "report_bundle", output_dir)), name))
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "os", "F"}]

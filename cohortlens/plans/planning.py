@@ -17,13 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import utc_day
+from cohortlens.functions.dates import monday_of, utc_day
 from cohortlens.functions.metrics import as_double, safe_div
 from cohortlens.operators.attribution import (
-    conversion_day_sets,
     conversion_groups,
+    conversion_steps,
     order_facts,
     window_user_metrics,
+    windows_user_metrics,
 )
 from cohortlens.operators.cohorts import COHORT_KEY, assign_cohorts, cohort_conversions, spend_actuals
 
@@ -59,42 +60,45 @@ def merge_targets(current: DataFrame, updates: DataFrame, order: str = "load_ord
     )
 
 
-def targets_merge(targets: DataFrame) -> DataFrame:
-    """One current plan row per cohort, later-loaded rows replacing earlier ones.
-
-    The plan table carries no load time, so load order is the order of rows in
-    the stored files, which ``monotonically_increasing_id`` preserves.
-    """
-    updates = targets.withColumn("load_order", F.monotonically_increasing_id())
+def targets_merge(targets: DataFrame, order: str = "load_order") -> DataFrame:
+    """One current plan row per cohort, later-loaded rows (by the column ``order``) replacing earlier ones."""
     empty = targets.limit(0).select(*K, *VALUE_COLUMNS)
-    return merge_targets(empty, updates)
+    return merge_targets(empty, targets, order)
 
 
 # ------------------------------------------------------------------ weekly series
 
 
+def last_complete_week(conversions: DataFrame) -> DataFrame:
+    """One row ``last_week``: the Monday of the last week whose Sunday the data reaches."""
+    end = conversions.agg(F.max(utc_day(F.col("conversion_date"))).alias("end"))
+    return end.select(F.date_sub(monday_of(F.date_add("end", 1)), 7).alias("last_week"))
+
+
 def weekly_series(conversions: DataFrame) -> DataFrame:
-    """Distinct converted users per (country, channel, week), missing weeks filled with 0.
+    """``country, channel, week, users, last_week``: distinct converted users, missing weeks filled with 0.
 
-    Each series spans its first to last conversion week; the filled calendar
-    grows with weeks, not rows.
+    Each series starts with its first conversion and all end with the same last
+    complete week, so one that falls silent goes on with zeros.  The filled
+    calendar grows with weeks, not rows.
     """
     users = (
         cohort_conversions(assign_cohorts(conversions))
         .where(F.col("week").isNotNull())
         .select(*K, F.col("actual_conversions").alias("users"))
     )
-    spans = users.groupBy(*SERIES).agg(F.min("week").alias("_first"), F.max("week").alias("_last"))
+    spans = (
+        users.groupBy(*SERIES)
+        .agg(F.min("week").alias("_first"))
+        .join(F.broadcast(last_complete_week(conversions)), F.col("_first") <= F.col("last_week"))
+    )
     calendar = spans.select(
-        *SERIES, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week")
+        *SERIES, "last_week", F.explode(F.sequence("_first", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week")
     )
     cal, got = calendar.alias("cal"), users.alias("got")
-    cond = [F.col(f"cal.{c}").eqNullSafe(F.col(f"got.{c}")) for c in SERIES] + [
-        F.col("cal.week") == F.col("got.week")
-    ]
+    cond = [F.col(f"cal.{c}").eqNullSafe(F.col(f"got.{c}")) for c in [*SERIES, "week"]]
     return cal.join(got, cond, "left").select(
-        *[F.col(f"cal.{c}").alias(c) for c in SERIES],
-        F.col("cal.week").alias("week"),
+        *[F.col(f"cal.{c}").alias(c) for c in [*SERIES, "week", "last_week"]],
         F.coalesce(F.col("got.users"), F.lit(0)).alias("users"),
     )
 
@@ -147,17 +151,15 @@ def conversion_forecast(
 ) -> DataFrame:
     """Forecast distinct converted users for the next ``horizon`` weeks of each series.
 
+    The weeks follow the last complete week of the data, the same for all series.
     A straight line is fitted to each series' last ``history`` weeks with the
     regression aggregates; forecasts are clipped at 0 and set beside the
     plan's target for that week when one exists (repeated plan rows averaged).
     """
     series = weekly_series(conversions)
-    last = series.groupBy(*SERIES).agg(F.max("week").alias("_last"))
-    recent = series.join(last, SERIES, "inner").where(
-        F.col("week") > F.date_sub("_last", 7 * history)
-    )
-    t = F.datediff("week", "_last") / F.lit(7.0)
-    fit = recent.groupBy(*SERIES, "_last").agg(
+    recent = series.where(F.col("week") > F.date_sub("last_week", 7 * history))
+    t = F.datediff("week", "last_week") / F.lit(7.0)
+    fit = recent.groupBy(*SERIES, "last_week").agg(
         F.regr_slope(F.col("users").cast("double"), t).alias("slope"),
         F.regr_intercept(F.col("users").cast("double"), t).alias("intercept"),
         F.avg("users").alias("mean_users"),
@@ -167,7 +169,7 @@ def conversion_forecast(
     line = F.coalesce(F.col("intercept") + F.col("slope") * F.col("step"), F.col("mean_users"))
     ahead = steps.select(
         *SERIES,
-        F.date_add("_last", F.col("step") * 7).alias("week"),
+        F.date_add("last_week", F.col("step") * 7).alias("week"),
         F.col("step").cast("int").alias("weeks_ahead"),
         F.greatest(line, F.lit(0.0)).alias("forecast_users"),
         "slope",
@@ -183,10 +185,23 @@ def conversion_forecast(
 
 
 def cohort_users_and_spend(conversions: DataFrame, spend: DataFrame) -> DataFrame:
-    """Converted cohorts that have non-negative spend: users and spend per cohort."""
+    """Users and spend of every cohort with non-negative spend in the weeks that conversions cover.
+
+    Spend that brought nobody counts with 0 users.  Spend dated within a week
+    belongs to that week.
+    """
     users = cohort_conversions(assign_cohorts(conversions)).select(*K, F.col("actual_conversions").alias("users"))
-    money = spend_actuals(spend).where(F.col("spend_total") >= 0)
-    return users.join(money, K, "inner").select(*K, "users", as_double(F.col("spend_total")).alias("spend"))
+    covered = users.agg(F.min("week").alias("_from"), F.max("week").alias("_to"))
+    weekly = spend.withColumn("week", monday_of(F.col("week")))
+    money = (
+        spend_actuals(weekly)
+        .where(F.col("spend_total") >= 0)
+        .join(F.broadcast(covered), F.col("week").between(F.col("_from"), F.col("_to")))
+    )
+    cond = [money[k].eqNullSafe(users[k]) for k in K]
+    return money.join(users, cond, "left").select(
+        *[money[k] for k in K], F.coalesce("users", F.lit(0)).alias("users"), as_double(F.col("spend_total")).alias("spend")
+    )
 
 
 def spend_response_curve(conversions: DataFrame, spend: DataFrame) -> DataFrame:
@@ -212,21 +227,23 @@ def spend_response_curve(conversions: DataFrame, spend: DataFrame) -> DataFrame:
 def _value_per_user(conversions: DataFrame, orders: DataFrame, days: int = 35) -> DataFrame:
     """Average window revenue per converted user, per channel."""
     groups = conversion_groups(assign_cohorts(conversions))
-    per_user = window_user_metrics(conversion_day_sets(groups), order_facts(orders), days)
+    per_user = window_user_metrics(conversion_steps(groups), order_facts(orders), days)
     return per_user.where(F.col("user_id").isNotNull()).groupBy("channel").agg(
         as_double(F.avg("revenue_5w")).alias("value_per_user")
     )
 
 
 REALLOCATION_SCHEMA = (
-    "country string, channel string, current_spend double, recommended_spend double, "
+    "country string, channel string, current_spend double, planned_budget double, recommended_spend double, "
     "change double, expected_value_current double, expected_value_recommended double"
 )
 
 
 def _shift_budget(pdf: pd.DataFrame, step_share: float, low: float, high: float) -> pd.DataFrame:
     """Greedy budget shifts within one country until no shift raises the expected value."""
-    spend = pdf["current_spend"].to_numpy(dtype=float).copy()
+    current = pdf["current_spend"].to_numpy(dtype=float)
+    planned = float(pdf["planned_budget"].iloc[0])
+    spend = current * (planned / current.sum() if planned > 0 else 1.0)
     slope = pdf["slope"].fillna(0.0).to_numpy(dtype=float)
     value = pdf["value_per_user"].fillna(0.0).to_numpy(dtype=float)
     gain = [max(s, 0.0) * v for s, v in zip(slope, value)]
@@ -262,12 +279,12 @@ def _shift_budget(pdf: pd.DataFrame, step_share: float, low: float, high: float)
             spend[i] += amount
             spend[j] -= amount
             improved = True
-    current = pdf["current_spend"].to_numpy(dtype=float)
     return pd.DataFrame(
         {
             "country": pdf["country"],
             "channel": pdf["channel"],
             "current_spend": current,
+            "planned_budget": planned,
             "recommended_spend": spend,
             "change": spend - current,
             "expected_value_current": [worth(i, s) for i, s in enumerate(current)],
@@ -280,33 +297,48 @@ def budget_reallocation(
     conversions: DataFrame,
     orders: DataFrame,
     spend: DataFrame,
+    targets: DataFrame,
     weeks: int = 4,
     step_share: float = 0.01,
     limits: Sequence[float] = (0.5, 1.5),
 ) -> DataFrame:
-    """Shift each country's weekly budget between channels toward better expected return.
+    """Divide each country's planned weekly budget among its channels for the best expected return.
+
+    The budget is the mean ``target_spend`` per week of the country's next
+    ``weeks`` planned weeks after the last complete week of conversions; a country
+    without a plan keeps what it spends.
 
     Expected value of a channel at weekly spend s is slope * ln(1 + s) users
     (the channel's response curve) times its average 35-day revenue per user.
-    Starting from each channel's mean spend over the country's last ``weeks``
-    spend weeks, the search repeatedly moves ``step_share`` of the budget from
+    Starting from the channels' shares of spend in the last ``weeks`` complete
+    weeks, the search repeatedly moves ``step_share`` of the budget from
     the channel where it is worth least to the one where it is worth most,
-    keeping each channel within ``limits`` times its current spend, until no
+    keeping each channel within ``limits`` times what it starts with, until no
     move improves the total.  Groups are one country's channels, so each
     search is small; countries are searched in parallel.
     """
     totals = spend_actuals(spend).where(
         F.col("week").isNotNull() & F.col("country").isNotNull() & F.col("channel").isNotNull()
     )
-    latest = totals.groupBy("country").agg(F.max("week").alias("_latest"))
-    recent = totals.join(latest, "country").where(F.col("week") > F.date_sub("_latest", 7 * weeks))
+    last = F.broadcast(last_complete_week(conversions))
+    recent = totals.join(last, F.col("week").between(F.date_sub("last_week", 7 * weeks - 7), F.date_add("last_week", 6)))
     current = recent.groupBy("country", "channel").agg(
         (as_double(F.sum("spend_total")) / F.lit(float(weeks))).alias("current_spend")
     )
+    coming = targets.join(
+        last, F.col("week").between(F.date_add("last_week", 7), F.date_add("last_week", 7 * weeks + 6))
+    )
+    plan = coming.groupBy("country").agg(
+        (as_double(F.sum("target_spend")) / F.count_distinct(monday_of(F.col("week")))).alias("planned_budget")
+    )
     curves = spend_response_curve(conversions, spend).select("channel", "slope")
     values = _value_per_user(conversions, orders)
-    inputs = current.join(curves, "channel", "left").join(values, "channel", "left").where(
-        F.col("current_spend") > 0
+    inputs = (
+        current.where(F.col("current_spend") > 0)
+        .join(curves, "channel", "left")
+        .join(values, "channel", "left")
+        .join(plan, "country", "left")
+        .fillna(0.0, ["planned_budget"])
     )
     low, high = limits
     return inputs.groupBy("country").applyInPandas(
@@ -325,33 +357,25 @@ def user_ltv_projection(
     Per channel, the multiplier is total ``horizon``-day revenue over total
     ``days``-day revenue among users whose ``horizon``-day window has fully
     elapsed by the last order day in the data; every user's projection is
-    their ``days``-day revenue times that multiplier.
+    their ``days``-day revenue times that multiplier.  A channel without such users
+    takes the multiplier of all channels together.
     """
-    groups = conversion_groups(assign_cohorts(conversions))
-    sets = conversion_day_sets(groups)
-    facts = order_facts(orders)
-    early = window_user_metrics(sets, facts, days).select(*["user_id", *K], F.col("revenue_5w").alias("early"))
-    full = window_user_metrics(sets, facts, horizon).select(*["user_id", *K], F.col("revenue_5w").alias("full"))
-    ends = sets.select("user_id", *K, "last_day")
-    keyed = ["user_id", *K]
-    joined = (
-        early.join(full, [early[k].eqNullSafe(full[k]) for k in keyed], "inner")
-        .select(*[early[k] for k in keyed], "early", "full")
-    )
-    joined = joined.join(ends, [joined[k].eqNullSafe(ends[k]) for k in keyed], "inner").select(
-        *[joined[k] for k in keyed], "early", "full", "last_day"
-    ).where(F.col("user_id").isNotNull())
-    data_end = orders.agg(F.max("order_date").alias("_end_ts")).select(
-        utc_day(F.col("_end_ts")).alias("_end_day"), F.lit(1).alias("_one")
-    )
-    dated = joined.withColumn("_one", F.lit(1)).join(F.broadcast(data_end), "_one")
+    keys = ["user_id", *K, "last_day"]
+    steps = conversion_steps(conversion_groups(assign_cohorts(conversions)).where(F.col("user_id").isNotNull()))
+    windows = windows_user_metrics(steps, order_facts(orders), [days, horizon], keys)
+    revenue_of = lambda length: F.max(F.when(F.col("window_days") == length, F.col("revenue_5w")))
+    users = windows.groupBy(*keys).agg(revenue_of(days).alias("early"), revenue_of(horizon).alias("full"))
+    data_end = orders.agg(F.max(utc_day(F.col("order_date"))).alias("_end_day"))
+    dated = users.crossJoin(F.broadcast(data_end))  # one row
     mature = F.date_add("last_day", horizon - 1) <= F.col("_end_day")
-    multipliers = (
-        dated.where(mature)
-        .groupBy("channel")
-        .agg(safe_div(F.sum("full"), F.sum("early")).alias("multiplier"))
+    ratio = safe_div(F.sum("full"), F.sum("early"))
+    multipliers = dated.where(mature).groupBy(F.col("channel").alias("_channel")).agg(ratio.alias("_own"))
+    overall = dated.where(mature).agg(ratio.alias("_overall"))
+    out = (
+        dated.join(multipliers, F.col("channel").eqNullSafe(F.col("_channel")), "left")
+        .crossJoin(F.broadcast(overall))  # one row
+        .withColumn("multiplier", F.coalesce("_own", "_overall"))
     )
-    out = dated.join(multipliers, "channel", "left")
     return out.select(
         "user_id",
         *K,
@@ -374,9 +398,11 @@ def user_profitability_model(
 
     Features per (user, conversion day, cohort): 7-day revenue, the cohort CPA
     and 7-day revenue less CPA; label: the 35-day break-even flag.  A
-    logistic regression (Spark MLlib, distributed) is trained on a random
-    share of the labelled rows and scored on all of them; ``split`` tells
-    which rows were held out for measuring accuracy.
+    logistic regression (Spark MLlib, distributed) is trained on the rows of a
+    random share of the users and scored on all rows.  ``split`` tells which rows
+    were trained on (``train``), which belong to users held out for measuring
+    accuracy (``test``), and which have no label yet because orders of their 35
+    days can still come in (``open``).  Rows without a user are left out.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -387,20 +413,24 @@ def user_profitability_model(
 
     groups = conversion_groups(assign_cohorts(conversions))
     costs = cohort_cpa(groups, spend_actuals(spend))
-    revenues = conversion_window_revenues(groups, daily_order_revenue(orders), [7, 35])
+    known = groups.where(F.col("user_id").isNotNull())
+    data_end = orders.agg(F.max(utc_day(F.col("order_date"))).alias("_end_day"))
+    finished = F.date_add("conversion_day", 34) <= F.col("_end_day")
+    revenues = conversion_window_revenues(known, daily_order_revenue(orders), [7, 35])
     label_rows = allocate_cohort_cost(revenues.withColumnRenamed("revenue_35d", "revenue_5w"), costs)
     keys = ["user_id", "conversion_day", *K]
     rows = (
         label_rows.where(F.col("is_profitable").isNotNull())
-        .select(*keys, "revenue_7d", "cpa", "is_profitable")
+        .crossJoin(F.broadcast(data_end))  # one row
+        .select(*keys, "revenue_7d", "cpa", F.when(finished, F.col("is_profitable")).alias("is_profitable"))
         .withColumns(
             {
                 "revenue_7d": as_double(F.col("revenue_7d")),
                 "margin_7d": as_double(F.col("revenue_7d")) - F.col("cpa"),
                 "label": F.col("is_profitable").cast("double"),
-                "split": F.when(_uniform(seed, *keys) < F.lit(test_share), F.lit("test")).otherwise(
-                    F.lit("train")
-                ),
+                "split": F.when(F.col("is_profitable").isNull(), F.lit("open"))
+                .when(_uniform(seed, "user_id") < F.lit(test_share), F.lit("test"))
+                .otherwise(F.lit("train")),
             }
         )
     )

@@ -34,7 +34,7 @@ from cohortlens.functions.metrics import (
 )
 from cohortlens.operators.attribution import (
     WINDOW_DAYS,
-    conversion_day_sets,
+    conversion_steps,
     conversion_groups,
     conversion_window_revenue,
     daily_order_revenue,
@@ -255,7 +255,7 @@ def channel_metrics_from(
     groups: DataFrame, facts: DataFrame, spend_totals: DataFrame, days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Channel metrics from conversion groups, order facts and cohort spend totals."""
-    per_user = window_user_metrics(conversion_day_sets(groups), facts, days)
+    per_user = window_user_metrics(conversion_steps(groups), facts, days)
     return channel_metrics_from_users(per_user, spend_totals)
 
 
@@ -396,6 +396,6 @@ def channel_prioritization_by_window(
     each block equals ``channel_prioritization`` with that window.
     """
     groups = conversion_groups(assign_cohorts(conversions))
-    per_user = windows_user_metrics(conversion_day_sets(groups), order_facts(orders), windows)
+    per_user = windows_user_metrics(conversion_steps(groups), order_facts(orders), windows)
     metrics = channel_metrics_from_users(per_user, spend_actuals(spend), extra_keys=["window_days"])
     return prioritize(metrics, weights, thresholds, extra_keys=["window_days"])

@@ -18,7 +18,7 @@ from cohortlens.operators.attribution import (
     WINDOW_DAYS,
     join_order_days,
     cohort_window_revenue,
-    conversion_day_sets,
+    conversion_steps,
     conversion_groups,
     conversion_spans,
     conversion_window_revenue,
@@ -27,7 +27,6 @@ from cohortlens.operators.attribution import (
     order_facts,
     order_frequency,
     user_lifetime_revenue,
-    user_window_orders,
     user_window_revenue,
     window_user_metrics,
 )
@@ -62,7 +61,7 @@ def window_revenue_by_user(conversions: DataFrame, orders: DataFrame, days: int
 def window_orders_by_user(conversions: DataFrame, orders: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Distinct window orders per (user, cohort); 0 when none."""
     groups = conversion_groups(assign_cohorts(conversions))
-    out = user_window_orders(conversion_spans(groups), order_facts(orders), days)
+    out = window_user_metrics(conversion_steps(groups), order_facts(orders), days)
     return out.select(*UK, F.col("orders_5w").cast("long"))
 
 
@@ -76,7 +75,7 @@ def window_revenue_by_cohort(conversions: DataFrame, orders: DataFrame, days: in
 def window_order_frequency(conversions: DataFrame, orders: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Converted users, total distinct window orders and orders per user per cohort."""
     groups = conversion_groups(assign_cohorts(conversions))
-    freq = order_frequency(user_window_orders(conversion_spans(groups), order_facts(orders), days))
+    freq = order_frequency(window_user_metrics(conversion_steps(groups), order_facts(orders), days))
     return freq.select(
         *K,
         F.col("converted_users").cast("long"),
@@ -153,41 +152,42 @@ def profitability_by_window(
     """Cohort profitability for several window lengths from a single join at the longest one.
 
     Each (user, day, cohort) group gets one conditional revenue sum per
-    window, so the join and the shuffle happen once whatever the number of
-    windows.
+    window and each cohort one aggregate, which is then split into its windows,
+    so no user row is copied.
     """
     cohorts = assign_cohorts(conversions)
     per_group = conversion_window_revenues(conversion_groups(cohorts), daily_order_revenue(orders), windows)
     costs = cohort_cpa(cohorts, spend_actuals(spend)).select(*K, "cpa")
     with_cost = per_group.join(costs, K, "left")
-    stacked = with_cost.select(
-        "user_id",
-        *K,
-        "cpa",
-        F.explode(
-            F.array(*[F.struct(F.lit(d).alias("window_days"), F.col(f"revenue_{d}d").alias("revenue")) for d in windows])
-        ).alias("_w"),
-    ).select("user_id", *K, "cpa", "_w.window_days", "_w.revenue")
-    profit = as_double(F.col("revenue")) - F.col("cpa")
-    agg = stacked.groupBy("window_days", *K).agg(
+    profitable = lambda d: F.when(as_double(F.col(f"revenue_{d}d")) - F.col("cpa") >= F.lit(0.0), F.lit(1))
+    agg = with_cost.groupBy(*K).agg(
         F.count_distinct("user_id").alias("converted_users"),
-        F.count(F.when(F.col("cpa").isNotNull(), F.lit(1))).alias("users_with_cpa"),
-        F.count(F.when(profit >= F.lit(0.0), F.lit(1))).alias("profitable_users"),
-        F.sum("revenue").alias("_revenue"),
+        F.count("cpa").alias("users_with_cpa"),
         F.max("cpa").alias("_cpa"),
+        *[F.count(profitable(d)).alias(f"_profitable_{d}") for d in windows],
+        *[F.sum(f"revenue_{d}d").alias(f"_revenue_{d}") for d in windows],
     )
+    per_window = F.array(
+        *[
+            F.struct(
+                F.lit(d).alias("days"), F.col(f"_profitable_{d}").alias("profitable"), F.col(f"_revenue_{d}").alias("revenue")
+            )
+            for d in windows
+        ]
+    )
+    out = agg.select(*K, "converted_users", "users_with_cpa", "_cpa", F.explode(per_window).alias("_w"))
     total_profit = F.when(
         F.col("users_with_cpa") > 0,
-        as_double(F.col("_revenue")) - F.col("users_with_cpa").cast("double") * F.col("_cpa"),
+        as_double(F.col("_w.revenue")) - F.col("users_with_cpa").cast("double") * F.col("_cpa"),
     )
-    return agg.select(
-        F.col("window_days").cast("int"),
+    return out.select(
+        F.col("_w.days").cast("int").alias("window_days"),
         *K,
         F.col("converted_users").cast("long"),
         F.col("users_with_cpa").cast("long"),
-        F.col("profitable_users").cast("long"),
-        safe_div(F.col("profitable_users"), F.col("users_with_cpa")).alias("pct_profitable_users"),
-        as_double(F.col("_revenue")).alias("total_window_revenue"),
+        F.col("_w.profitable").cast("long").alias("profitable_users"),
+        safe_div(F.col("_w.profitable"), F.col("users_with_cpa")).alias("pct_profitable_users"),
+        as_double(F.col("_w.revenue")).alias("total_window_revenue"),
         total_profit.alias("total_window_profit"),
     )
 
@@ -272,13 +272,12 @@ def weekly_retention(conversions: DataFrame, orders: DataFrame, weeks: int = 5)
 def monthly_cohort_metrics(conversions: DataFrame, orders: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Monthly cohorts: distinct users, window revenue and distinct window orders.
 
-    Conversion days of one month lie less than a window apart, so each
-    (user, month cohort) has a single contiguous span of window days.
+    An order counts once per user and month, however many windows cover it.
     """
     mkey = ["month", "country", "channel"]
     groups = conversion_groups(assign_cohorts(conversions), keys=mkey)
-    day_sets = conversion_day_sets(groups, keys=("user_id", *mkey))
-    per_user = window_user_metrics(day_sets, order_facts(orders), days, keys=("user_id", *mkey))
+    steps = conversion_steps(groups, keys=("user_id", *mkey))
+    per_user = window_user_metrics(steps, order_facts(orders), days, keys=("user_id", *mkey))
     out = per_user.groupBy(*mkey).agg(
         F.count("user_id").alias("users"),
         F.sum("revenue_5w").alias("window_revenue"),

@@ -1,10 +1,9 @@
-"""Where jobs write, and how they replace a table without exposing a half-written one.
+"""Where jobs write, and how a finished run becomes the published one.
 
 Output goes under the shared folder the cluster names in
-``spark.checkpoint.dir`` unless the caller passes a folder.  Nothing here
-deletes a path it did not create in the same run: replacing a table is a
-Spark overwrite of that table's own folder, done only after the new content
-has been written completely to a fresh staging folder.
+``spark.checkpoint.dir`` (or, where that is unset, under the session's warehouse
+folder) unless the caller passes a folder.  Every run writes to a new folder of
+its own, so earlier results stay readable whatever happens to a later run.
 """
 
 from __future__ import annotations
@@ -13,26 +12,26 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-
-class MissingWorkFolder(RuntimeError):
-    """Neither an output folder nor ``spark.checkpoint.dir`` is set."""
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
+    """A folder of the session that all executors share."""
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise MissingWorkFolder("set spark.checkpoint.dir to a folder shared by all executors")
-    return folder
+    return folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "cohortlens-work")
 
 
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """Stable output folder of a job: ``<output_dir or shared folder>/cohortlens/<job>``."""
+    """Folder that holds a job's runs: ``<output_dir or shared folder>/cohortlens/<job>``."""
     base = output_dir or shared_folder(spark)
     return os.path.join(base, "cohortlens", job)
 
 
+def run_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """A new folder for one run of a job."""
+    return os.path.join(job_folder(spark, job, output_dir), f"run-{new_run_id()}")
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -43,20 +42,20 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite the table at ``path`` with ``df`` (which should already be staged)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def publish_run(spark: SparkSession, folder: str, run: str) -> None:
+    """Makes ``run`` the current run of the job in ``folder``, as the last step of the run.
 
+    One small row is added beside the earlier ones, and a file appears whole or
+    not at all, so readers see either the previous run or this one.
+    """
+    row = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("published_at"))
+    row.coalesce(1).write.mode("append").parquet(os.path.join(folder, "published"))
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this run created (never pass a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+
+def published_run(spark: SparkSession, folder: str) -> str:
+    """The folder of the run that was published last."""
+    rows = spark.read.parquet(os.path.join(folder, "published"))
+    return rows.orderBy(F.desc("published_at"), F.desc("run")).first().run
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
