@@ -202,6 +202,8 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     banded = texts.select("text_key", "text").mapInArrow(_bands(common, weights), "text_key binary, bands array<long>")
     pairs = written(candidate_pairs(written(banded.where("bands IS NOT NULL"), "bands")), "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    # Hashing the keys spares a sort of the texts.
+    compared = compared.hint("shuffle_hash")
     texts = written(texts.select("text_key", "text").join(compared, "text_key", "left_semi"), "compared-texts")
     left, right = (texts.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     return (
