@@ -47,11 +47,13 @@ def text_key() -> Column:
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """``text_key, text, first_id``: every distinct text once, with its smallest document id."""
+    """``text_key, first_id, row``: every distinct text once, as the whole row with its smallest id."""
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
     return (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .groupBy(text_key().alias("text_key"))
-        .agg(F.first("text").alias("text"), F.min("doc_id").alias("first_id"))
+        documents.select(text_key().alias("text_key"), row.alias("row"))
+        .groupBy("text_key")
+        .agg(F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id")).alias("row"))
+        .select("text_key", F.col("row.doc_id").alias("first_id"), "row")
     )
 
 
@@ -214,14 +216,14 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     )
 
 
-def text_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``text_key, first_id, links, class_key, class_id``: every distinct text with its class.
+def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``text_key, links, class_key, class_id``: every row of ``distinct_texts`` with its class.
 
     ``class_id`` is the smallest document id of the class, and ``class_key`` the
     text that has it.  ``links`` counts the verified links of the text.
     """
-    texts = written(distinct_texts(documents), "texts")
-    links = written(similar_texts(texts, similarity), "similar")
+    wording = texts.select("text_key", F.coalesce("row.text", F.lit("")).alias("text"))
+    links = written(similar_texts(wording, similarity), "similar")
     counts = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("links"))
     classes = connected_components(links.select("a", "b")).withColumnRenamed("node", "text_key")
     texts = (
@@ -234,7 +236,7 @@ def text_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "text_key")).alias("first")
     named = texts.groupBy("component").agg(first)
     return texts.join(named, "component").select(
-        "text_key", "first_id", "links", F.col("first.text_key").alias("class_key"), F.col("first.first_id").alias("class_id")
+        "text_key", "links", F.col("first.text_key").alias("class_key"), F.col("first.first_id").alias("class_id")
     )
 
 
@@ -248,14 +250,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     ignored.
     """
     keyed = documents.select("doc_id", text_key().alias("text_key"))
-    classes = written(text_classes(documents, similarity), "classes")
+    texts = written(distinct_texts(documents.select("doc_id", "text")), "texts")
+    classes = written(text_classes(texts, similarity), "classes")
     return keyed.join(classes.select("text_key", "class_id", "links"), "text_key").select("doc_id", "class_id", "links")
 
 
 def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with the smallest id of each class, each once, with all their columns."""
-    classes = written(text_classes(documents, similarity), "classes").where("text_key = class_key")
-    kept = classes.select(F.col("text_key").alias("kept_key"), F.col("first_id").alias("kept_id"))
-    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"), text_key().alias("text_key"))
-    rows = rows.join(kept, (F.col("text_key") == F.col("kept_key")) & F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
-    return rows.dropDuplicates(["text_key"]).select("row.*")
+    texts = written(distinct_texts(documents), "texts")
+    kept = written(text_classes(texts, similarity), "classes").where("text_key = class_key").select("text_key")
+    return texts.join(kept.hint("shuffle_hash"), "text_key", "left_semi").select("row.*")
