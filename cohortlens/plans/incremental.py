@@ -5,24 +5,26 @@ each batch the job
 
 1. skips the batch if its id is already committed (a rerun after a stop);
 2. appends the new rows to the accumulated inputs under ``state``, one folder
-   per batch, overwriting that folder so a half-written retry is replaced;
+   per batch, overwriting that folder so a half-written retry is replaced; within
+   it, rows lie in one folder per week of their conversion, order or spend;
 3. finds the cohort weeks the new rows can change: weeks of new conversions,
    the weeks whose conversion days lie within the window before a new order,
    and weeks of new spend;
-4. recomputes the report for those weeks only, from the accumulated inputs,
-   and overwrites just those ``week`` partitions of the report table;
+4. recomputes the report for those weeks only, reading just the stored weeks
+   that can matter to them, and overwrites just those ``week`` partitions of the
+   report table;
 5. records the batch id as committed.
 
-After the last batch the table equals the report over all rows.  The set of
-affected weeks is bounded by the calendar, so filtering conversions by it is
-a broadcast semi-join of a few hundred dates at most.
+After the last batch the table equals the report over all rows.  The affected
+weeks are a few hundred dates at most, whatever the number of rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import monday_of, utc_day
@@ -62,8 +64,34 @@ def affected_weeks(new_conversions: DataFrame, new_orders: DataFrame, new_spend:
     return conv_weeks.unionByName(order_weeks).unionByName(spend_weeks).distinct()
 
 
-def _accumulated(spark: SparkSession, state: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(_inputs_path(state, table))
+def event_week(table: str) -> Column:
+    """The week under which a row of a table is stored."""
+    if table == SPEND:
+        return monday_of(F.col("week"))
+    return monday_of(utc_day(F.col("conversion_date" if table == CONVERSIONS else "order_date")))
+
+
+def _store(df: DataFrame, state: str, table: str, batch_id: int) -> None:
+    rows = df.select(*SCHEMAS[table].fieldNames(), event_week(table).alias("event_week"))
+    path = os.path.join(_inputs_path(state, table), f"batch={batch_id}")
+    rows.repartition("event_week").write.mode("overwrite").partitionBy("event_week").parquet(path)
+
+
+def _in_weeks(weeks: set[dt.date | None]) -> Column:
+    named = F.col("event_week").isin(sorted(week for week in weeks if week is not None))
+    return named | F.col("event_week").isNull() if None in weeks else named
+
+
+def stored_rows(spark: SparkSession, state: str, table: str, weeks: set[dt.date | None]) -> DataFrame:
+    """The accumulated rows of some weeks; the folders of other weeks are not read."""
+    schema = SCHEMAS[table]
+    stored = spark.read.schema(f"{schema.toDDL()}, event_week DATE").parquet(_inputs_path(state, table))
+    return stored.where(_in_weeks(weeks)).select(*schema.fieldNames())
+
+
+def order_weeks(weeks: set[dt.date | None], days: int) -> set[dt.date | None]:
+    """The weeks of all orders within ``days`` days of a conversion in ``weeks``."""
+    return {week + dt.timedelta(days=ahead) for week in weeks if week is not None for ahead in range(0, days + 6, 7)}
 
 
 def refresh_profitability(
@@ -79,22 +107,19 @@ def refresh_profitability(
     if is_committed(spark, state, batch_id):
         return False
     for table, df in ((CONVERSIONS, new_conversions), (ORDERS, new_orders), (SPEND, new_spend)):
-        rows = df.select(*[f.name for f in SCHEMAS[table].fields])
-        rows.write.mode("overwrite").parquet(os.path.join(_inputs_path(state, table), f"batch={batch_id}"))
-    weeks = affected_weeks(
+        _store(df, state, table, batch_id)
+    changed = affected_weeks(
         _accumulated_batch(spark, state, CONVERSIONS, batch_id),
         _accumulated_batch(spark, state, ORDERS, batch_id),
         _accumulated_batch(spark, state, SPEND, batch_id),
         days,
     )
-    conversions = _accumulated(spark, state, CONVERSIONS)
-    touched = with_cohort_columns(conversions).join(
-        F.broadcast(weeks.withColumnRenamed("week", "_week")),
-        F.col("week").eqNullSafe(F.col("_week")),
-        "left_semi",
-    ).select(*conversions.columns)
+    weeks = {row.week for row in changed.collect()}  # bounded by the calendar
     report = post_conversion_profitability(
-        touched, _accumulated(spark, state, ORDERS), _accumulated(spark, state, SPEND), days
+        stored_rows(spark, state, CONVERSIONS, weeks),
+        stored_rows(spark, state, ORDERS, order_weeks(weeks, days)),
+        stored_rows(spark, state, SPEND, {week and week - dt.timedelta(days=week.weekday()) for week in weeks}),
+        days,
     )
     (
         report.write.mode("overwrite")
