@@ -28,6 +28,8 @@ TRAINING_TEXTS = 2000
 SMOOTHING = 40.0
 PENALTY = 0.01
 STEPS = 120
+#: Texts whose n-grams are looked at together while the model is learned.
+BLOCK_TEXTS = 512
 #: Texts scored at least this high count as toxic.
 TOXIC_SCORE = 0.3
 
@@ -72,24 +74,29 @@ def learn(features: list[np.ndarray], toxic: np.ndarray) -> Model:
     toxic = toxic.astype(bool)
     if toxic.all() or not toxic.any():
         return Model(np.zeros(BUCKETS), -50.0)
-    flat = np.concatenate(features)
-    starts = np.concatenate([[0], np.cumsum([len(f) for f in features])[:-1]])
-    rates = []
-    for side in (toxic, ~toxic):
-        counts = np.bincount(np.concatenate([f for f, held in zip(features, side) if held]), minlength=BUCKETS)
-        rates.append((counts + SMOOTHING * side.mean()) / side.sum())  # an n-gram never seen has the same rate in both
-    ratio = np.log(rates[0]) - np.log(rates[1])
-    scale = ratio[flat]
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    sizes = np.add.reduceat(scale * scale, starts)
+    blocks = []  # of texts, so that no array is as long as all n-grams together
+    for at in range(0, len(features), BLOCK_TEXTS):
+        part = features[at : at + BLOCK_TEXTS]
+        blocks.append((slice(at, at + len(part)), np.concatenate(part), [len(found) for found in part]))
+    counts = np.zeros((2, BUCKETS))
+    for texts, flat, sizes in blocks:
+        of_toxic = np.repeat(toxic[texts], sizes)
+        counts += [np.bincount(flat[of_toxic], minlength=BUCKETS), np.bincount(flat[~of_toxic], minlength=BUCKETS)]
+    shares = np.array([[toxic.mean()], [1 - toxic.mean()]])
+    # An n-gram never seen has the same rate in both.
+    ratio = np.subtract(*np.log((counts + SMOOTHING * shares) / (shares * len(toxic))))
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())  # both labels weigh the same
-    step = 4.0 / (share @ sizes + 1)
+    length = sum(share[texts] @ np.bincount(np.repeat(np.arange(len(n)), n), ratio[flat] ** 2, len(n)) for texts, flat, n in blocks)
+    step = 4.0 / (length + 1)
     weights, ahead, intercept, ahead_intercept = np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, 0.0
     for n in range(1, STEPS + 1):
-        margin = np.add.reduceat(ahead[flat] * scale, starts) + ahead_intercept
-        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic) * share
-        slope = np.bincount(flat, error[rows] * scale, BUCKETS) + PENALTY * ahead / len(toxic)
-        new, new_intercept = ahead - step * slope, ahead_intercept - error.sum()
+        scaled, slope, total = ahead * ratio, PENALTY * ahead / len(toxic), 0.0
+        for texts, flat, sizes in blocks:
+            margin = np.bincount(np.repeat(np.arange(len(sizes)), sizes), scaled[flat], len(sizes)) + ahead_intercept
+            error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic[texts]) * share[texts]
+            slope += np.bincount(flat, np.repeat(error, sizes), BUCKETS) * ratio
+            total += error.sum()
+        new, new_intercept = ahead - step * slope, ahead_intercept - total
         momentum = (n - 1) / (n + 2)
         ahead = new + momentum * (new - weights)
         ahead_intercept = new_intercept + momentum * (new_intercept - intercept)
