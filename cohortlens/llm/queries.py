@@ -59,7 +59,7 @@ def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near copies that every document belongs to, and its number of links."""
+    """The class of near copies that every document belongs to."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 

@@ -71,6 +71,30 @@ def test_classes_equal_all_pairs(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted(smallest.get(key, 0) for key in set(plain.values()))
 
 
+def test_links_between_edge_members_of_a_large_bucket_join_their_classes(spark, monkeypatch):
+    """Edited copies of one text that are mostly too far from the central one, but near to some other."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40, raising=False)
+    pick = random.Random(8)
+    original = [f"w{n}" for n in range(400)]
+    rows = []
+    for family in range(60):
+        edited = list(original)
+        for at in pick.sample(range(400), 2):
+            edited[at] = f"f{family}x{at}"
+        for copy in range(3):
+            again = list(edited)
+            for at in pick.sample(range(400), pick.choice([2, 3])):
+                again[at] = f"c{family}y{copy}z{at}"
+            rows.append((len(rows), " ".join(again)))
+    plain = plain_classes(rows)
+    smallest = {}
+    for doc, text in rows:
+        smallest.setdefault(plain[text], doc)
+    found = near_duplicates.near_duplicate_classes(documents_df(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {doc: smallest[plain[text]] for doc, text in rows}
+
+
 def test_samples_agree_with_the_chance_of_the_similarity():
     random_ = np.random.default_rng(2)
     ids = np.unique(random_.integers(0, 2**63, 900, dtype=np.uint64))

@@ -25,7 +25,9 @@ def test_stages_take_effect(spark, data_dir):
             assert docs.columns == before.columns
             assert docs.select("doc_id").exceptAll(before.select("doc_id")).isEmpty()
     unique = kept["near duplicates"]
-    assert near_duplicates.near_duplicate_classes(unique).where("doc_id != class_id OR links > 0").isEmpty()
+    classes = near_duplicates.near_duplicate_classes(unique)
+    assert classes.where("doc_id != class_id").isEmpty()
+    assert classes.groupBy("class_id").count().where("count > 1").isEmpty()
     leaks = decontamination.contained_items(unique, spark.read.parquet(f"{folder}/benchmark.parquet"))
     clean = kept["benchmark decontamination"]
     assert leaks.count() > 0 and clean.count() == unique.count() - leaks.select("doc_id").distinct().count()
