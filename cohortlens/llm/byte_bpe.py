@@ -6,7 +6,8 @@ are found in parallel.  A chunk starts in the middle of the text, so its first
 pre-tokens may be wrong, but after the first boundary that both neighbours find
 in their overlap they agree for good.  The text is cut at those boundaries and
 the pieces are encoded in parallel; their ids follow each other as if the text
-had been encoded whole.  Where an overlap has no common boundary (one very long
+had been encoded whole.  No cut follows white space, as a run of it is split
+differently at the end of a text than before a word.  Where an overlap has no common boundary (one very long
 word, say), the two chunks stay one piece.
 
 Ids are kept as little-endian unsigned 32-bit integers in one binary value.
@@ -84,7 +85,10 @@ def _decode_ids(ranks: bytes) -> Callable:
 
 
 def _chunk_boundaries(pattern: str, chunk: int, overlap: int) -> Callable:
-    """Pre-token starts of each chunk inside the overlaps with its two neighbours, as text positions."""
+    """Pre-token starts of each chunk inside the overlaps with its two neighbours, as text positions.
+
+    ``tail`` leaves out those after white space.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -95,7 +99,7 @@ def _chunk_boundaries(pattern: str, chunk: int, overlap: int) -> Callable:
             for k, text in zip(batch.column("k").to_pylist(), batch.column("chunk").to_pylist()):
                 starts = [match.start() for match in split.finditer(text)]
                 heads.append([k * chunk + s for s in starts if s < overlap])
-                tails.append([k * chunk + s for s in starts if s >= chunk])
+                tails.append([k * chunk + s for s in starts if s >= chunk and not text[s - 1].isspace()])
             positions = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("digest"), batch.column("k"), pa.array(heads, positions), pa.array(tails, positions)],

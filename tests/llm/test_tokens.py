@@ -21,7 +21,7 @@ def tokenizer(name):
 
 
 def long_rows():
-    """Texts of several chunks: mixed words, one endless word, white space, and digits."""
+    """Texts of several chunks: mixed words, one endless word, white space, digits, and blank lines before a chunk."""
     pick = random.Random(5)
     words = ["the", "it's", "  ", "\n", "42", "née", "漢字", "!?", "don't", "x" * 40, "\t\t "]
     return [
@@ -31,6 +31,8 @@ def long_rows():
         (103, "".join(pick.choice(words) for _ in range(3000))),
         (104, "a b" * 900),
         (104, "a b" * 900),
+        (105, "x" + " word" * 139 + "yz\n\n" + "Next word " * 100),
+        (106, "x" + " word" * 139 + "yz\n\t" + "x = 1\n" * 100),
     ]
 
 
