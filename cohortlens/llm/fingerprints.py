@@ -6,9 +6,10 @@ text has many anchors and menus, lists and boilerplate have few, so the signatur
 describe the prose of a page.  A fingerprint is the sorted set of signatures, and
 two fingerprints are as alike as the Jaccard similarity of their sets.
 
-Sets of very different length can't be similar, so fingerprints carry a length
-class, and a comparison with a least similarity stops before it looks at the sets
-where the lengths alone rule it out.
+Sets of very different length can't be similar.  So a search for all similar
+fingerprints joins only neighbouring length classes, on the rarest signatures, and a
+comparison with a least similarity stops before it looks at the sets where the
+lengths alone rule it out.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from cohortlens.llm.sketches import PLACES, mixed, word_hashes
 
@@ -116,3 +118,37 @@ def compare_fingerprints(rows: DataFrame, pairs: dict[str, tuple[str, str]], lea
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *pairs])
 
     return rows.mapInArrow(run, schema)
+
+
+def _listed_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(base64.b64decode(value), "<u4").astype(np.int64) for value in batch.column("fingerprint").to_pylist()]
+        sizes = [len(held) for held in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(map(length_class, sizes), pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+            ["key", "size", "class", "signatures"],
+        )
+
+
+def similar_fingerprints(rows: DataFrame, least: float) -> DataFrame:
+    """``left, right, likeness``: all pairs of different values in the column ``fingerprint`` that are this alike.
+
+    ``least`` is above 0.  Two sets that reach it share one of their rarest
+    signatures, if each gives so many that the others alone would be too few.
+    """
+    sets = rows.select("fingerprint").where("fingerprint IS NOT NULL").distinct().withColumn("key", F.sha2("fingerprint", 256))
+    listed = sets.mapInArrow(_listed_signatures, "key string, size long, class long, signatures array<long>")
+    each = listed.select("key", "size", "class", F.explode("signatures").alias("signature"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("count", "signature"))
+    rarest = each.join(each.groupBy("signature").count(), "signature").withColumn("rank", rank)
+    rarest = rarest.where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1)
+
+    apart = math.ceil(math.log(least) / math.log(CLASS_RATIO))
+    near = F.explode(F.sequence(F.col("class") - apart, F.col("class") + apart)).alias("class")
+    a = rarest.select("signature", "class", F.col("key").alias("a"), F.col("size").alias("size_a"))
+    b = rarest.select("signature", near, F.col("key").alias("b"), F.col("size").alias("size_b"))
+    alike = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-9
+    pairs = a.join(b, ["signature", "class"]).where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
+    pairs = pairs.join(sets.select(F.col("key").alias("a"), F.col("fingerprint").alias("left")), "a")
+    pairs = pairs.join(sets.select(F.col("key").alias("b"), F.col("fingerprint").alias("right")), "b")
+    return compare_fingerprints(pairs.select("left", "right"), {"likeness": ("left", "right")}, least).where(F.col("likeness") >= least)

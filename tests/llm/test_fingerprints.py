@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from cohortlens.llm import fingerprints
 from tests.llm.documents import ODD_ROWS, documents_df, with_clashing_columns
 
@@ -39,6 +41,20 @@ def test_texts_without_signatures_equal_only_themselves():
     assert fingerprints.likeness(found[0], found[0]) == 1 and fingerprints.likeness(found[3], found[4]) == 0
 
 
+@pytest.mark.parametrize("least", [0.4, 0.8])
+def test_search_finds_all_similar_pairs(spark, least):
+    pick = random.Random(6)
+    texts = [text or "" for _, text in ODD_ROWS]
+    for _ in range(20):
+        base = [pick.choice(["the", "of", *"abcdefghijklmnop"]) for _ in range(pick.choice([20, 200, 400]))]
+        texts += [" ".join([*base[: len(base) - pick.randint(0, len(base) // 2)], *pick.choices("qrst", k=3)]) for _ in range(5)]
+    made = sorted({fingerprints.fingerprint(text) for text in texts})
+    expected = {(a, b) for a in made for b in made if a < b and fingerprints.likeness(a, b) >= least}
+    rows = fingerprints.fingerprint_texts(documents_df(spark, list(enumerate(texts))), {"text": "fingerprint"})
+    found = [tuple(sorted((r.left, r.right))) for r in fingerprints.similar_fingerprints(rows, least).collect()]
+    assert len(expected) > 10 and sorted(found) == sorted(expected)
+
+
 def test_odd_rows_keep_their_columns(spark):
     documents = with_clashing_columns(documents_df(spark, ODD_ROWS))
     made = fingerprints.fingerprint_texts(documents, {"text": "fingerprint"})
