@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, decontamination, licences, near_duplicates, personal_data, token_counts, toxicity
+from cohortlens.llm import (
+    byte_bpe,
+    decontamination,
+    filter_audit,
+    infilling,
+    licences,
+    near_duplicates,
+    personal_data,
+    repeated_lines,
+    token_counts,
+    toxicity,
+)
 from cohortlens.llm.storage import read_table, run_folder
 
 #: Texts with more tokens than this do not fit the context of the model they are meant for.
@@ -83,3 +94,31 @@ def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("strict", 256).alias("base_sha256"), "spans"
     )
+
+
+def repeated_lines_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses because an earlier one holds them, and a digest of the rest."""
+    documents, state = read_table(spark, folder, "documents"), run_folder(spark, "line-index")
+    repeated_lines.add_documents(documents, state)
+    cleaned = repeated_lines.without_repeated_lines(documents, state)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def infilling_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The form and cuts of every document's infilling, and digests of the output and of the text restored from it."""
+    made = infilling.with_infilling(read_table(spark, folder, "documents"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def filter_audit_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per source, at every step of every order."""
+    return filter_audit.audit_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
