@@ -66,7 +66,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
     NULL ``order_id`` aggregates every order whose lines all fall on that day
     (``orders`` counts them).  Orders spanning several days appear as one row
     per (day, order) with ``orders`` 0 and their ``order_id`` set, to be
-    counted distinctly.
+    counted distinctly.  Lines without an order id bring revenue but no order.
 
     Lines are first summed per (user, order, day) with map-side partial
     aggregation, so exact copies of a line, however many, collapse before any
@@ -87,7 +87,7 @@ def order_facts_from_lines(lines: DataFrame) -> DataFrame:
         "user_id", "order_day", F.when(~single, F.col("order_id")).alias("order_id")
     ).agg(
         F.sum("revenue").alias("revenue"),
-        F.count(F.when(single, F.lit(1))).alias("orders"),
+        F.count(F.when(single, F.col("order_id"))).alias("orders"),
     )
 
 
@@ -217,6 +217,12 @@ def windows_user_metrics(
             ).alias(f"_ord_{d}"),
         ]
     per_user = joined.groupBy(*keys, "order_id").agg(*per_order).groupBy(*keys).agg(*per_user_sums)
+    if len(windows) == 1:
+        # As plain columns, so that a caller who needs only the orders reads no revenue.
+        (d,) = windows
+        return per_user.select(
+            F.lit(d).alias("window_days"), *keys, F.col(f"_rev_{d}").alias("revenue_5w"), F.col(f"_ord_{d}").alias("orders_5w")
+        )
     stacked = F.explode(
         F.array(
             *[

@@ -6,7 +6,7 @@ t AS (SELECT week, country, channel, COUNT(*) AS n FROM targets_table GROUP BY w
 keys AS (
   SELECT week, country, channel FROM c UNION SELECT week, country, channel FROM s UNION SELECT week, country, channel FROM t
 ), kept AS (SELECT * FROM keys WHERE week IS NOT NULL AND country IS NOT NULL AND channel IS NOT NULL),
-pcp AS (SELECT * FROM ({{post_conversion_profitability}}) x),
+pcp AS (SELECT * FROM ({{profitability_by_window}}) x WHERE window_days = 35),
 cp AS (SELECT * FROM ({{channel_prioritization}}) y)
 SELECT k.week, k.country, k.channel,
        c.week IS NOT NULL AS in_conversions, s.week IS NOT NULL AS in_spend, t.week IS NOT NULL AS in_targets,

@@ -320,7 +320,7 @@ def calendar_trend_momentum(conversions: DataFrame, targets: DataFrame) -> DataF
     )
     clean = _series_without_repeated_weeks(att).withColumn("_day", F.unix_date("week"))
     series = Window.partitionBy("country", "channel").orderBy("_day")
-    rolling = F.avg("a").over(series.rangeBetween(-21, 0))
+    rolling = F.when(F.col("week").isNotNull(), F.avg("a").over(series.rangeBetween(-21, 0)))
     prev = F.when(F.col("week").isNotNull(), F.max("a").over(series.rangeBetween(-7, -7)))
     ratio = safe_div(F.col("a"), F.col("prev_week_attainment"))
     return (
@@ -338,10 +338,13 @@ def calendar_trend_momentum(conversions: DataFrame, targets: DataFrame) -> DataF
 
 
 def late_row_impact(conversions: DataFrame, max_delay_days: int = 7) -> DataFrame:
-    """How each cohort's user count changes if rows arriving over ``max_delay_days`` late are ignored."""
+    """How each cohort's user count changes if rows arriving over ``max_delay_days`` late are ignored.
+
+    A row whose arrival time is unknown isn't late.
+    """
     rows = with_cohort_columns(conversions).where(F.col("conversion_date").isNotNull())
     delay = F.unix_micros("received_at") - F.unix_micros("conversion_date")
-    late = delay > F.lit(max_delay_days * 86_400_000_000)
+    late = F.coalesce(delay > F.lit(max_delay_days * 86_400_000_000), F.lit(False))
     flagged = rows.withColumn("_late", late)
     out = flagged.groupBy(*K).agg(
         F.count_distinct("user_id").alias("users_all"),

@@ -182,3 +182,26 @@ def test_result_does_not_depend_on_partitioning(spark):
     base = reports.channel_prioritization(conv, orders, spend).collect()
     spread = reports.channel_prioritization(conv.repartition(7), orders.repartition(5), spend.repartition(3)).collect()
     assert_rows_equal(spread, base)
+
+
+def test_lines_without_an_order_id_are_no_orders(spark):
+    conv = conversions_df(spark, [(1, "2024-01-01", "US", "search")])
+    one_day = [(None, 1, "2024-01-03", 5), (None, 1, "2024-01-03", 5), (7, 1, "2024-01-03", 1)]
+    for lines in (one_day, [*one_day, (None, 1, "2024-01-04", 5), (7, 1, "2024-01-05", 1)]):
+        orders = orders_df(spark, lines)
+        assert [r.orders_5w for r in revenue_views.window_orders_by_user(conv, orders).collect()] == [1]
+        row = reports.channel_prioritization(conv, orders, spend_df(spark, [])).first()
+        assert (row.total_orders_5w, row.total_5w_revenue) == (1, sum(line[3] for line in lines))
+
+
+def test_a_row_of_unknown_arrival_is_not_late(spark):
+    rows = [(1, "2024-01-01", "US", "search", None), (2, "2024-01-01", "US", "search", ts("2024-02-01"))]
+    (row,) = cohort_views.late_row_impact(conversions_df(spark, rows)).collect()
+    assert (row.users_all, row.users_on_time, row.late_rows, row.missed_users) == (2, 1, 1, 1)
+
+
+def test_a_plan_row_without_a_week_has_no_rolling_mean(spark):
+    conv = conversions_df(spark, [(1, "2024-01-01", "US", "search")])
+    targets = targets_df(spark, [(None, "US", "search", 2, 1, 1), ("2024-01-01", "US", "search", 2, 1, 1)])
+    rows = cohort_views.calendar_trend_momentum(conv, targets).orderBy("week").collect()
+    assert [(r.conversion_attainment_pct, r.rolling_4w_attainment_pct) for r in rows] == [(0.0, None), (50.0, 50.0)]
