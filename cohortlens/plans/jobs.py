@@ -11,12 +11,13 @@ week quarantine) write it under ``output_dir`` or the session's
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.plans import channel_views, cohort_views, planning, quality_views, reports, revenue_views
+from cohortlens.plans import channel_views, cohort_views, journey_views, planning, quality_views, reports, revenue_views
 from cohortlens.plans.storage import job_folder, publish_run, published_run, run_folder, stage
 from cohortlens.sources.tables import CONVERSIONS, ORDERS, SPEND, TARGETS, Inputs, load_inputs, read_table
 
@@ -247,6 +248,34 @@ def cohort_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_views.cohort_revenue_quantiles(i.conversions, i.orders)
 
 
+# ------------------------------------------------------------------ from conversion to order
+
+
+def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order credited to its buyer's latest conversion only, so that cohorts add up to real revenue."""
+    i = _inputs(spark, folder)
+    return journey_views.last_touch_attribution(i.conversions, i.orders, i.spend)
+
+
+def user_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Which channels bring the users that spend most."""
+    i = _inputs(spark, folder)
+    values = stage(journey_views.user_values(i.conversions, i.orders), run_folder(spark, "user_values"))
+    return journey_views.value_deciles(values)
+
+
+def time_to_first_order(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    """How long the converted users of each channel take to order, seen from the day ``as_of``."""
+    i = _inputs(spark, folder)
+    return journey_views.time_to_first_order(i.conversions, i.orders, as_of)
+
+
+def channel_path_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers shared out among all channels that they converted through."""
+    i = _inputs(spark, folder)
+    return journey_views.channel_path_credit(stage(journey_views.path_steps(i.conversions, i.orders), run_folder(spark, "channel_paths")))
+
+
 # ------------------------------------------------------------------ channel ranking views
 
 
@@ -422,4 +451,4 @@ def read_bundle_table(spark: SparkSession, name: str, output_dir: str | None = N
     return spark.read.parquet(os.path.join(published_run(spark, job_folder(spark, "report_bundle", output_dir)), name))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "os", "F"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "os", "F"}]
