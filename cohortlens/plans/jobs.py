@@ -17,7 +17,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.plans import channel_views, cohort_views, journey_views, planning, quality_views, reports, revenue_views
+from cohortlens.plans import (
+    backfill,
+    channel_views,
+    cleaning,
+    cohort_views,
+    journey_views,
+    overlap,
+    planning,
+    quality_views,
+    reports,
+    revenue_views,
+)
 from cohortlens.plans.storage import job_folder, publish_run, published_run, run_folder, stage
 from cohortlens.sources.tables import CONVERSIONS, ORDERS, SPEND, TARGETS, Inputs, load_inputs, read_table
 
@@ -276,6 +287,19 @@ def channel_path_credit(spark: SparkSession, folder: str) -> DataFrame:
     return journey_views.channel_path_credit(stage(journey_views.path_steps(i.conversions, i.orders), run_folder(spark, "channel_paths")))
 
 
+def channel_overlap(
+    spark: SparkSession,
+    folder: str,
+    from_week: dt.date = dt.date(2024, 1, 1),
+    to_week: dt.date = dt.date(2024, 12, 23),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write a summary per week and channel, and tell from these how many users each two channels share."""
+    summaries = overlap.weekly_channel_users(read_table(spark, folder, CONVERSIONS))
+    stored = stage(summaries, os.path.join(run_folder(spark, "channel_overlap", output_dir), "weekly_channel_users"))
+    return overlap.channel_overlap(stored, from_week, to_week)
+
+
 # ------------------------------------------------------------------ channel ranking views
 
 
@@ -335,6 +359,19 @@ def deduplicated_conversions(spark: SparkSession, folder: str, output_dir: str |
     return stage(dedup, os.path.join(run_folder(spark, "deduplicated_conversions", output_dir), CONVERSIONS))
 
 
+def clean_inputs(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write clean copies of all inputs and the unusable rows apart; return what became of every stored row."""
+    run = run_folder(spark, "clean_inputs", output_dir)
+    found = cleaning.clean_inputs(_all_tables(spark, folder, validate=True), run)
+    publish_run(spark, job_folder(spark, "clean_inputs", output_dir), run)
+    return found
+
+
+def read_clean_table(spark: SparkSession, name: str, output_dir: str | None = None) -> DataFrame:
+    """The clean copy of an input table that was published last."""
+    return cleaning.read_clean(spark, published_run(spark, job_folder(spark, "clean_inputs", output_dir)), name)
+
+
 def first_conversion_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return quality_views.first_conversion_per_user(read_table(spark, folder, CONVERSIONS))
 
@@ -446,6 +483,18 @@ def report_bundle(spark: SparkSession, folder: str, output_dir: str | None = Non
     return spark.createDataFrame(rows, "report_name string, rows_written bigint")
 
 
+def report_backfill(
+    spark: SparkSession,
+    folder: str,
+    from_week: dt.date = dt.date(2024, 9, 30),
+    to_week: dt.date = dt.date(2024, 12, 23),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Recompute the four weekly reports for some weeks and replace only these in the written tables."""
+    tables = job_folder(spark, "report_backfill", output_dir)
+    return backfill.backfill_reports(_inputs(spark, folder, validate=True), from_week, to_week, tables)
+
+
 def read_bundle_table(spark: SparkSession, name: str, output_dir: str | None = None) -> DataFrame:
     """A report of the bundle that was published last."""
     return spark.read.parquet(os.path.join(published_run(spark, job_folder(spark, "report_bundle", output_dir)), name))
