@@ -20,7 +20,7 @@ that distinct order counts stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_day
@@ -77,28 +77,36 @@ def order_facts(orders: DataFrame) -> DataFrame:
     return order_facts_from_lines(order_lines(orders))
 
 
-def order_facts_from_lines(lines: DataFrame) -> DataFrame:
-    """``order_facts`` from rows ``user_id, order_id, order_day, revenue`` (known buyers only)."""
-    per_order_day = lines.groupBy("user_id", "order_id", "order_day").agg(F.sum("revenue").alias("revenue"))
+def order_facts_from_lines(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """``order_facts`` from rows ``user_id, order_id, order_day, revenue`` (known buyers only).
+
+    Facts are kept apart by the columns ``also``; an order is then counted as if these were part of its day.
+    """
+    per_order_day = lines.groupBy("user_id", "order_id", "order_day", *also).agg(F.sum("revenue").alias("revenue"))
     days_of_order = F.count(F.lit(1)).over(Window.partitionBy("user_id", "order_id"))
     flagged = per_order_day.withColumn("_days", days_of_order)
     single = F.col("_days") == 1
     return flagged.groupBy(
-        "user_id", "order_day", F.when(~single, F.col("order_id")).alias("order_id")
+        "user_id", "order_day", *also, F.when(~single, F.col("order_id")).alias("order_id")
     ).agg(
         F.sum("revenue").alias("revenue"),
         F.count(F.when(single, F.col("order_id"))).alias("orders"),
     )
 
 
-def join_order_days(left: DataFrame, facts: DataFrame, start: str, end: str) -> DataFrame:
-    """Left range join: same user and ``start <= order_day <= end`` (both inclusive)."""
+def join_order_days(left: DataFrame, facts: DataFrame, start: str, end: str, due: Column | None = None) -> DataFrame:
+    """Left range join: same user and ``start <= order_day <= end`` (both inclusive).
+
+    With ``due``, a date worked out from columns of ``left``, only facts that ``arrived`` before it are joined.
+    """
     f = facts.withColumnRenamed("user_id", "_buyer")
     cond = (
         (left["user_id"] == f["_buyer"])
         & (f["order_day"] >= left[start])
         & (f["order_day"] <= left[end])
     )
+    if due is not None:
+        cond = cond & (f["arrived"] < due)
     return left.join(f, cond, "left").drop("_buyer")
 
 
@@ -168,7 +176,7 @@ def conversion_steps(groups: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
 
 
 def window_user_metrics(
-    steps: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY
+    steps: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY, due: Column | None = None
 ) -> DataFrame:
     """Window revenue and distinct window orders per (user, cohort) from a single range join.
 
@@ -177,11 +185,11 @@ def window_user_metrics(
     overlapping windows multiply revenue), while an order counts once per
     (user, cohort) when some conversion day's window covers it.
     """
-    return windows_user_metrics(steps, facts, [days], keys).drop("window_days")
+    return windows_user_metrics(steps, facts, [days], keys, due).drop("window_days")
 
 
 def windows_user_metrics(
-    steps: DataFrame, facts: DataFrame, windows, keys=USER_COHORT_KEY
+    steps: DataFrame, facts: DataFrame, windows, keys=USER_COHORT_KEY, due: Column | None = None
 ) -> DataFrame:
     """``window_user_metrics`` for several window lengths from one range join at the longest.
 
@@ -190,12 +198,13 @@ def windows_user_metrics(
     its orders count only at the first of them, the one whose previous conversion
     day's window does not reach the order day.  All windows are conditional
     aggregates of the same joined rows, so the join and its shuffle happen once.
+    ``due``, a date worked out from ``keys``, leaves out facts that arrived on it or later.
     """
     windows = sorted({int(d) for d in windows})
     if not windows or windows[0] < 1:
         raise ValueError("windows must be positive day counts")
     left = steps.withColumn("_window_end", F.date_add("conversion_day", windows[-1] - 1))
-    joined = join_order_days(left, facts, "conversion_day", "_window_end")
+    joined = join_order_days(left, facts, "conversion_day", "_window_end", due)
     # Distinct orders without one distinct aggregate per window (which would
     # expand every joined row once per window): first one row per
     # (user, cohort, order_id), where rows of single-day orders share a NULL

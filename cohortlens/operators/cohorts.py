@@ -45,20 +45,20 @@ def cohort_conversions(cohorts: DataFrame, keys=COHORT_KEY) -> DataFrame:
     )
 
 
-def cohort_spend(spend: DataFrame) -> DataFrame:
+def cohort_spend(spend: DataFrame, keys=COHORT_KEY) -> DataFrame:
     """Exact (DECIMAL) total spend and entry count per stored spend cohort.
 
     ``spend_total`` is NULL when every amount of the cohort is NULL.
     """
-    return spend.groupBy(*COHORT_KEY).agg(
+    return spend.groupBy(*keys).agg(
         F.sum("spend").alias("spend_total"),
         F.count(F.lit(1)).alias("entries"),
     )
 
 
-def attach_cohort_spend(cohorts: DataFrame, spend_totals: DataFrame) -> DataFrame:
+def attach_cohort_spend(cohorts: DataFrame, spend_totals: DataFrame, keys=COHORT_KEY) -> DataFrame:
     """Left-join summed spend onto cohort rows; unmatched or NULL-keyed rows get NULL."""
-    return cohorts.join(spend_totals.select(*COHORT_KEY, "spend_total"), list(COHORT_KEY), "left")
+    return cohorts.join(spend_totals.select(*keys, "spend_total"), list(keys), "left")
 
 
 def align_to_targets(targets: DataFrame, *actuals: DataFrame) -> DataFrame:
@@ -73,6 +73,6 @@ def align_to_targets(targets: DataFrame, *actuals: DataFrame) -> DataFrame:
     return out
 
 
-def spend_actuals(spend: DataFrame) -> DataFrame:
+def spend_actuals(spend: DataFrame, keys=COHORT_KEY) -> DataFrame:
     """``spend_total`` per stored spend cohort, with column pruning at the scan."""
-    return cohort_spend(spend.select(*COHORT_KEY, "spend")).select(*COHORT_KEY, "spend_total")
+    return cohort_spend(spend.select(*keys, "spend"), keys).select(*keys, "spend_total")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from cohortlens.plans import (
     overlap,
     planning,
     quality_views,
+    report_variants,
     reports,
     revenue_views,
 )
@@ -67,6 +69,22 @@ def channel_prioritization_weighted(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def profitability_by_dimension(
+    spark: SparkSession, folder: str, choices: Sequence[Sequence[str]] = (("channel",), ("country",), ())
+) -> DataFrame:
+    """The profitability report for cohorts of a week and channel, a week and country, and a week alone."""
+    i = _inputs(spark, folder)
+    revenue = stage(report_variants.group_revenue(i.conversions, i.orders), run_folder(spark, "group_revenue"))
+    return report_variants.profitability_by_dimension(revenue, i.spend, choices)
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel recommendations as they were when due beside today's, and what the channels earned next."""
+    i = _inputs(spark, folder)
+    now = stage(reports.channel_prioritization(i.conversions, i.orders, i.spend), run_folder(spark, "recommendation_backtest"))
+    return report_variants.recommendation_backtest(report_variants.ranking_when_due(i.conversions, i.orders, i.spend), now)
+
+
 # ------------------------------------------------------------------ cohorts, spend and plan
 
 
@@ -500,4 +518,4 @@ def read_bundle_table(spark: SparkSession, name: str, output_dir: str | None = N
     return spark.read.parquet(os.path.join(published_run(spark, job_folder(spark, "report_bundle", output_dir)), name))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "os", "F"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "os", "F", "Sequence"}]

@@ -164,9 +164,14 @@ def post_conversion_profitability(
     Each distinct (user, conversion day) of a cohort is charged the full
     cohort CPA, and exact repeated conversion rows multiply revenue.
     """
-    summary = profitability_summary(user_profitability_rows(conversions, orders, spend, days))
-    report = summary.select(
-        *K,
+    report = profitability_columns(profitability_summary(user_profitability_rows(conversions, orders, spend, days)))
+    return order_report(report, K)
+
+
+def profitability_columns(summary: DataFrame, keys: Sequence[str] = K) -> DataFrame:
+    """The report's columns from a ``profitability_summary`` over ``keys``."""
+    return summary.select(
+        *keys,
         "converted_users",
         "users_with_cpa",
         "users_missing_cpa",
@@ -179,7 +184,6 @@ def post_conversion_profitability(
         F.col("cpa").alias("cohort_cpa_per_user"),
         as_double(F.col("spend_total")).alias("cohort_spend"),
     )
-    return order_report(report, K)
 
 
 # --------------------------------------------------------------------------- R3
