@@ -24,14 +24,16 @@ from cohortlens.plans import (
     cleaning,
     cohort_views,
     journey_views,
+    next_plan,
     overlap,
     planning,
     quality_views,
     report_variants,
     reports,
     revenue_views,
+    user_tables,
 )
-from cohortlens.plans.storage import job_folder, publish_run, published_run, run_folder, stage
+from cohortlens.plans.storage import job_folder, new_run_id, publish_run, published_run, run_folder, stage
 from cohortlens.sources.tables import CONVERSIONS, ORDERS, SPEND, TARGETS, Inputs, load_inputs, read_table
 
 
@@ -277,6 +279,16 @@ def cohort_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_views.cohort_revenue_quantiles(i.conversions, i.orders)
 
 
+def user_metrics_by_window(
+    spark: SparkSession, folder: str, windows: Sequence[int] = (7, 14, 28, 35), output_dir: str | None = None
+) -> DataFrame:
+    """Store both inputs by user once, and take every user's revenue and orders in several windows from there."""
+    i = _inputs(spark, folder)
+    prefix = f"users_{new_run_id()}"
+    user_tables.store_by_user(i.conversions, i.orders, run_folder(spark, "user_tables", output_dir), prefix)
+    return user_tables.user_metrics_by_window(spark, prefix, list(windows))
+
+
 # ------------------------------------------------------------------ from conversion to order
 
 
@@ -463,6 +475,13 @@ def user_profitability_model(spark: SparkSession, folder: str) -> DataFrame:
     return planning.user_profitability_model(i.conversions, i.orders, i.spend)
 
 
+def next_quarter_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan rows for the 13 weeks after the last planned one."""
+    i = _inputs(spark, folder)
+    history = stage(next_plan.cohort_history(i.conversions, i.orders, i.spend), run_folder(spark, "cohort_history"))
+    return next_plan.next_quarter_plan(history, i.targets)
+
+
 # ------------------------------------------------------------------ the report bundle
 
 BUNDLE = ("metrics_vs_targets", "post_conversion_profitability", "trend_momentum", "channel_prioritization")
