@@ -1,25 +1,32 @@
-"""Licence notices in texts, found through the positions of their rarest words.
-
-Every licence has a key phrase, whose words must stand next to each other, within
-a longer notice.  How rare each notice word is comes from counts over all
-documents.  In a text, the positions of a phrase's two rarest words are looked up
-and intersected at their relative distance; only where both fit is the whole
-phrase compared.  Around each place found, the notice words that stand where the
-notice has them give a score, weighted by rarity.
+"""Licence notices in texts, found through a positional index of the notices' rarest words.
+
+Every template is the text of a notice and a key phrase in it, whose words must stand next
+to each other.  How rare each template word is comes from counts over all documents.  The
+index holds each phrase's rarest word with its position.  All words of a document are looked
+up in it at once, so a text costs the same however many templates there are.  Where a word
+is found, the template's second rarest word must stand at its own distance, and then
+the whole phrase.  The template words that stand where the template has them give a
+score, weighted by rarity.
 """
 
 from __future__ import annotations
 
 import math
+import os
+import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Whole notices and standard file headers, one text per file.
+TEXTS = os.path.join(os.path.dirname(os.path.abspath(__file__)), "licence_texts")
+
 
 @dataclass(frozen=True)
 class Licence:
+    """``notice`` is the text itself, or the name of a file in ``TEXTS``."""
+
     label: str
     phrase: str
     notice: str
@@ -34,12 +41,15 @@ LICENCES = (
     Licence("mpl", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
     Licence("epl", "eclipse public license", "made available under the terms of the eclipse public license 2 0"),
     Licence("bsd", "bsd license", "released under the bsd license"),
-    Licence("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Licence("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Licence("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     Licence("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    Licence("public-domain", "released into the public domain", "this is free and unencumbered software released into the public domain"),
     Licence("all-rights-reserved", "all rights reserved", "all rights reserved"),
+    Licence("mit", "permission is hereby granted free of charge", "mit.txt"),
+    Licence("isc", "permission to use copy modify and or distribute this software", "isc.txt"),
+    Licence("bsd", "redistribution and use in source and binary forms", "bsd.txt"),
+    Licence("apache", "licensed under the apache license version 2 0", "apache.txt"),
+    Licence("gpl", "under the terms of the gnu general public license", "gpl.txt"),
+    Licence("public-domain", "released into the public domain", "unlicense.txt"),
 )
 
 #: The labels that are reported apart from the others, with the first phrase of each.
@@ -50,57 +60,45 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+INDEX = (
+    "word string, number int, at int, second string, distance int, phrase array<string>, "
+    "notice array<string>, weights array<double>, offset int"
+)
 
-def text_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(WORD), F.lit(0))
 
+def notice_words(licence: Licence) -> list[str]:
+    text = licence.notice
+    if text.endswith(".txt"):
+        with open(os.path.join(TEXTS, text), encoding="utf-8") as file:
+            text = file.read()
+    return re.findall(WORD, text.translate(str.maketrans(_UPPER, _LOWER)))
 
-def _strings(values: list[str]) -> Column:
-    return F.array(*map(F.lit, values))
 
+def text_words(text: Column) -> Column:
+    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(WORD), F.lit(0))
 
-def word_rarity(words: DataFrame, licences: tuple[Licence, ...]) -> dict[str, float]:
-    """Inverse document frequency over all rows of ``words``, of the words in the notices only."""
-    vocabulary = sorted({word for licence in licences for word in licence.notice.split()})
-    counts = (
-        words.select(F.explode_outer(F.concat(F.array_intersect("words", _strings(vocabulary)), _strings([""]))).alias("word"))
-        .groupBy("word")
-        .count()
-    )
-    found = {row.word: row["count"] for row in counts.collect()}  # one row per vocabulary word at most
+
+def word_rarity(words: DataFrame, vocabulary: set[str]) -> dict[str, float]:
+    """Inverse document frequency over all rows of ``words``, of the words in ``vocabulary`` only."""
+    # Every row has the empty word once, which counts the rows.
+    known = words.sparkSession.createDataFrame([(word,) for word in sorted({"", *vocabulary})], "word string")
+    own = words.select(F.explode_outer(F.concat(F.array(F.lit("")), F.array_distinct("words"))).alias("word"))
+    found = {row.word: row["count"] for row in own.join(F.broadcast(known), "word").groupBy("word").count().collect()}
     rows = found.get("", 0)
     return {word: math.log((1 + rows) / (1 + found.get(word, 0))) + 1 for word in vocabulary}
 
 
-def phrase_places(licence: Licence, rarity: dict[str, float]) -> Column:
-    """Positions in ``words`` (from 0) where the licence's phrase starts."""
-    phrase = licence.phrase.split()
-    first, second = sorted(range(len(phrase)), key=lambda at: (-rarity[phrase[at]], at))[:2]
-    rare, near = F.lit(phrase[first]), F.lit(phrase[second])
-    starts = F.filter(
-        F.transform(F.col("words"), lambda word, at: F.when(word == rare, at - first)),
-        lambda start: (start >= 0)
-        & (F.get("words", start + second) == near)
-        & (F.slice("words", start + 1, len(phrase)) == _strings(phrase)),
-    )
-    # Most texts lack the rare word, and a plain search for it is the cheapest step.
-    return F.when(F.array_contains("words", rare), starts).otherwise(F.array().cast("array<int>"))
-
-
-def notice_share(licence: Licence, places: Column, rarity: dict[str, float]) -> Column:
-    """The largest share of the notice, by rarity, that stands around one of the places; 0 without any."""
-    notice, phrase = licence.notice.split(), licence.phrase.split()
-    offset = next(at for at in range(len(notice)) if notice[at : at + len(phrase)] == phrase)
-    total = sum(rarity[word] for word in notice)
-
-    def share(start: Column) -> Column:
-        parts = [
-            F.when(F.get("words", start + (at - offset)) == F.lit(word), rarity[word] / total).otherwise(0.0)
-            for at, word in enumerate(notice)
-        ]
-        return reduce(lambda a, b: a + b, parts)
-
-    return F.when(F.size(places) > 0, F.array_max(F.transform(places, share))).otherwise(0.0)
+def index_rows(licences: tuple[Licence, ...], notices: list[list[str]], rarity: dict[str, float]) -> list[tuple]:
+    """One row per template under the rarest word of its phrase, and one under the empty word."""
+    rows: list[tuple] = [("", None, 0, None, None, None, None, None, None)]
+    for number, (licence, notice) in enumerate(zip(licences, notices)):
+        phrase = licence.phrase.split()
+        offset = next(at for at in range(len(notice)) if notice[at : at + len(phrase)] == phrase)
+        first, second = sorted(range(len(phrase)), key=lambda at: (-rarity[phrase[at]], at))[:2]
+        total = sum(rarity[word] for word in notice)
+        weights = [rarity[word] / total for word in notice]
+        rows.append((phrase[first], number, first, phrase[second], second, phrase, notice, weights, offset))
+    return rows
 
 
 def scan_licences(documents: DataFrame, licences: tuple[Licence, ...] = LICENCES) -> DataFrame:
@@ -110,31 +108,61 @@ def scan_licences(documents: DataFrame, licences: tuple[Licence, ...] = LICENCES
     ``first_word`` and ``last_word`` are the smallest and largest word position
     where one starts (NULL without any).  Label lists are sorted, distinct and
     comma-joined, empty without any.  ``score`` is the best share of a notice
-    around a found phrase, from 0 to 1.
+    around a found phrase, from 0 to 1.  Phrases have two words at least.
 
     A NULL or empty text has no words and no labels.  Repeated rows, repeated
     ids and NULL ids stay as rows of their own; other columns are ignored.
     """
-    words = documents.select("doc_id", text_words(F.col("text")).alias("words"))
-    rarity = word_rarity(words, licences)
-    places = words.select(
-        "doc_id", "words", *(phrase_places(licence, rarity).alias(f"places_{n}") for n, licence in enumerate(licences))
+    words = documents.select("doc_id", F.xxhash64("text").alias("text_key"), text_words(F.col("text")).alias("words"))
+    notices = [notice_words(licence) for licence in licences]
+    rarity = word_rarity(words, {word for notice in notices for word in notice})
+    index = documents.sparkSession.createDataFrame(index_rows(licences, notices, rarity), INDEX)
+
+    # The empty word before the others is found once in every row, so rows without a licence stay.
+    looked_up = words.select(
+        "doc_id", "text_key", "words", F.posexplode_outer(F.concat(F.array(F.lit("")), F.col("words"))).alias("place", "word")
+    ).join(F.broadcast(index), "word")  # one row per template
+    start = F.col("place") - 1 - F.col("at")
+    fits = (
+        (start >= 0)
+        & (F.get("words", start + F.col("distance")) == F.col("second"))
+        & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
     )
-    base = [next(n for n, licence in enumerate(licences) if licence.label == label) for label in BASE_LABELS]
-
-    def labels(numbers: list[int]) -> Column:
-        found = [F.when(F.size(f"places_{n}") > 0, F.lit(licences[n].label)) for n in numbers]
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))), ",")
-
-    starts = F.concat(*(F.col(f"places_{n}") for n in base))
-    shares = [notice_share(licence, F.col(f"places_{n}"), rarity) for n, licence in enumerate(licences)]
-    return places.select(
+    found = looked_up.where(F.isnull("number") | fits)
+    standing = F.transform(
+        "notice", lambda word, at: F.when(F.get("words", start - F.col("offset") + at) == word, F.get("weights", at)).otherwise(0.0)
+    )
+    places = found.select(
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.size(starts).cast("long").alias("n_base"),
-        F.array_min(starts).cast("long").alias("first_word"),
-        F.array_max(starts).cast("long").alias("last_word"),
-        labels(base).alias("base_labels"),
-        labels(list(range(len(licences)))).alias("labels"),
-        F.least(F.greatest(*shares), F.lit(1.0)).alias("score"),
+        "text_key",
+        "number",
+        F.when(F.isnull("number"), F.size("words")).alias("n_words"),
+        start.alias("start"),
+        F.when(F.col("number").isNotNull(), F.aggregate(standing, F.lit(0.0), lambda total, part: total + part)).alias("share"),
     )
+
+    base = [next(n for n, licence in enumerate(licences) if licence.label == label) for label in BASE_LABELS]
+    is_base = F.col("number").isin(base)
+    label = F.get(F.array(*(F.lit(licence.label) for licence in licences)), F.col("number"))
+
+    def labels(which: Column) -> Column:
+        return F.array_join(F.array_sort(F.collect_set(F.when(which, label))), ",")
+
+    # Rows with equal ids and texts are judged together and then repeated.
+    judged = places.groupBy("doc_id", "text_key").agg(
+        F.count("n_words").alias("copies"),
+        F.max("n_words").cast("long").alias("n_words"),
+        F.count_if(is_base).alias("n_base"),
+        F.min(F.when(is_base, F.col("start"))).cast("long").alias("first_word"),
+        F.max(F.when(is_base, F.col("start"))).cast("long").alias("last_word"),
+        labels(is_base).alias("base_labels"),
+        labels(F.col("number").isNotNull()).alias("labels"),
+        F.least(F.coalesce(F.max("share"), F.lit(0.0)), F.lit(1.0)).alias("score"),
+    )
+    return judged.select(
+        "doc_id",
+        "n_words",
+        F.expr("n_base div copies").alias("n_base"),
+        *("first_word", "last_word", "base_labels", "labels", "score"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
+    ).drop("copy")

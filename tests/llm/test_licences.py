@@ -40,3 +40,25 @@ def test_places_equal_a_plain_search(spark):
 
 def test_empty_table(spark):
     assert licences.scan_licences(documents_df(spark, ROWS).where("false")).count() == 0
+
+
+def test_whole_notices_are_recognised(spark):
+    """Also after a heading, with other line breaks, and with one word changed."""
+    rows = []
+    for n, name in enumerate(("mit", "isc", "bsd", "apache", "gpl", "unlicense")):
+        with open(f"{licences.TEXTS}/{name}.txt", encoding="utf-8") as file:
+            text = file.read()
+        rows += [(2 * n, f"Copyright 2020 Somebody\n\n{text}"), (2 * n + 1, text.replace("\n", " ").replace("software", "material", 1))]
+    found = {row.doc_id: row for row in licences.scan_licences(documents_df(spark, rows)).collect()}
+    assert [found[n].labels for n in range(0, 12, 2)] == ["mit", "isc", "bsd", "apache", "gpl", "public-domain"]
+    assert all(found[n].score > 0.999 for n in range(0, 12, 2)) and all(0.9 < found[n].score < 1 for n in (1, 5))
+
+
+def test_many_templates_change_no_places(spark):
+    more = tuple(licences.Licence(f"made-{n}", f"made{n} up license", f"under the made{n} up license or{n}") for n in range(200))
+    rows = [*ROWS, (30, "Under the Made7 up license or7, under the made8 up-license")]
+    columns = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
+    few, many = (licences.scan_licences(documents_df(spark, rows), given).collect() for given in (licences.LICENCES, licences.LICENCES + more))
+    assert sorted(repr([row[c] for c in columns]) for row in few) == sorted(repr([row[c] for c in columns]) for row in many)
+    (made,) = (row for row in many if row.doc_id == 30)
+    assert made.labels == "made-7,made-8" and made.score > 0.999
