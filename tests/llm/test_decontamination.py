@@ -9,16 +9,22 @@ from cohortlens.llm import decontamination
 from tests.llm.documents import ODD_ROWS, documents_df, with_clashing_columns
 
 
-def plain_shingles(text):
+def plain_shingles(text, length=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+
+
+def plain_item(text):
+    """An item's shingles and their length; a short item is one shingle."""
+    length = min(5, len(re.findall(r"[^\W_]+", (text or "").lower())))
+    return (plain_shingles(text, length), length) if length else (set(), 5)
 
 
 def made_up_texts():
-    """Items of 3 to 60 words, and documents that hold them whole, in part, edited, or not at all."""
+    """Items of 1 to 60 words, and documents that hold them whole, in part, edited, or not at all."""
     pick = random.Random(11)
     word = lambda: "".join(pick.choice("abcdeé") for _ in range(pick.randint(2, 6)))
-    items = [[word() for _ in range(n)] for n in (3, 5, 9, 20, 40, 60)]
+    items = [[word() for _ in range(n)] for n in (1, 2, 3, 4, 5, 9, 20, 40, 60)]
     documents = []
     for n, item in enumerate(items):
         around = [word() for _ in range(4000)]
@@ -32,16 +38,16 @@ def made_up_texts():
 
 def test_contained_items_equal_a_plain_comparison(spark, monkeypatch):
     items, documents = made_up_texts()
-    items += [(7, None), (8, ""), (4, items[3][1])]
+    items += [(17, None), (18, ""), (7, items[6][1])]
     documents = ODD_ROWS + documents
     expected = {}
     for doc, text in documents:
         for item, wording in items:
-            wanted = plain_shingles(wording)
-            share = len(wanted & plain_shingles(text)) / len(wanted) if wanted else 0
+            wanted, length = plain_item(wording)
+            share = len(wanted & plain_shingles(text, length)) / len(wanted) if wanted else 0
             if share >= 0.8:
                 expected[doc, item] = max(share, expected.get((doc, item), 0))
-    assert len(expected) > 60
+    assert len(expected) > 60 and {(100 + n, n) for n in range(9)} <= set(expected)
     tables = (
         with_clashing_columns(documents_df(spark, documents)),
         with_clashing_columns(spark.createDataFrame(items, "item_id long, text string")),
