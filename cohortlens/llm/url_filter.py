@@ -1,9 +1,11 @@
 """Allow and block verdicts for URLs by a list of canonical hosts and paths.
 
 A listed entry fits its host and every subdomain, for paths that start with its
-own.  Each URL is turned into the canonical entries that could fit it.  A blocked
-Bloom filter of the list lets only possible hits through, and a hash join with
-the list itself removes the filter's false positives.
+own.  A blocked Bloom filter holds the listed hosts and the canonical entries.  It is
+asked for a URL's host and the domains above it, and, for those that pass, for the URL's
+path cut to the lengths listed under that host.  A hash join with the list itself
+removes the filter's false positives.  So the work for a URL depends on its own host,
+not on how many kinds of entries the list has.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: A block is one 64-bit word; every entry sets this many of its bits.
 BITS_PER_ENTRY = 4
-#: About 16 bits per entry, in at most this many blocks (16 MB): the filter's size is
+#: About 16 bits per listed name, in at most this many blocks (16 MB): the filter's size is
 #: bounded whatever the list's size, and a fuller filter only lets more through to the join.
 ENTRIES_PER_BLOCK = 4
 MAX_BLOCKS = 1_000_000
@@ -33,6 +35,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.coalesce(host, F.lit("")), _UPPER, _LOWER), F.coalesce(path, F.lit(""))
 
 
+def _labels(host: str) -> Column:
+    return F.split(host, r"\.")
+
+
 def _bits(entry: Column) -> Column:
     """The bits that an entry sets in its block."""
     draw = F.xxhash64(entry, F.lit("bits"))
@@ -61,36 +67,36 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
         listed.select("host", "path", "verdict").dropna().groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     ).withColumn("entry", F.concat("host", "path"))
 
-    # The list's size, and the shapes of its entries: only these need to be tried on a URL.
-    shape = listed.groupBy(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).count()
-    shapes = [(row.labels, row.length, row["count"]) for row in shape.collect()]
-    entries = sum(count for _, _, count in shapes)
-    if not entries:
+    size = listed.agg(F.count("*").alias("entries"), F.max(F.size(_labels("host"))).alias("labels")).first()
+    if not size.entries:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise)})
-    blocks = min(MAX_BLOCKS, entries // ENTRIES_PER_BLOCK + 1)
-    bloom = listed.groupBy(_block(F.col("entry"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("entry"))).alias("word"))
-
-    tried = F.array(
-        *(
-            F.when(
-                (F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= length),
-                F.struct(
-                    F.substring_index("host", ".", -labels).alias("host"), F.substring("path", 1, length).alias("path")
-                ),
-            )
-            for labels, length, _ in sorted(shapes)
-        )
-    )
-    sites = pages.select("host", "path").where("host != ''").distinct()
-    candidates = sites.select("host", "path", F.explode(F.array_compact(tried)).alias("part")).select(
-        F.col("host").alias("site_host"), F.col("path").alias("site_path"), F.concat("part.host", "part.path").alias("tried")
+    blocks = min(MAX_BLOCKS, 2 * size.entries // ENTRIES_PER_BLOCK + 1)
+    held = listed.select(F.explode(F.array("host", "entry")).alias("name"))
+    bloom = F.broadcast(held.groupBy(_block(F.col("name"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("name"))).alias("word")))
+
+    def possible(rows: DataFrame, name: Column) -> DataFrame:
+        hit = F.col("word").bitwiseAND(_bits(name)) == _bits(name)
+        return rows.join(bloom, (_block(name, blocks) == F.col("block")) & hit).drop("block", "word")
+
+    def looked_up(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if size.entries <= BROADCAST_ENTRIES else table.hint("shuffle_hash")
+
+    sites = pages.select(F.col("host").alias("site_host"), F.col("path").alias("site_path")).where("host != ''").distinct()
+    depths = F.sequence(F.lit(1), F.least(F.size(_labels("site_host")), F.lit(size.labels)))
+    domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("site_host"), F.lit("."), -depth))
+    named = possible(sites.withColumn("host", F.explode(domains)), F.col("host"))
+    # No more lengths than the longest listed path has characters.
+    lengths = listed.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+    fitting = F.filter("lengths", lambda length: length <= F.length("site_path"))
+    tried = (
+        named.join(looked_up(lengths), "host")
+        .select("site_host", "site_path", "host", F.explode(fitting).alias("length"))
+        .select("site_host", "site_path", "host", F.substring("site_path", F.lit(1), F.col("length")).alias("path"))
     )
-    possible = candidates.join(F.broadcast(bloom), _block(F.col("tried"), blocks) == F.col("block")).where(
-        F.col("word").bitwiseAND(_bits(F.col("tried"))) == _bits(F.col("tried"))
-    )
-    listed = F.broadcast(listed) if entries <= BROADCAST_ENTRIES else listed.hint("shuffle_hash")
     best = F.max(F.struct(F.length("entry"), F.length("host"), "verdict", "entry")).alias("best")
-    hits = possible.join(listed, F.col("tried") == F.col("entry")).groupBy("site_host", "site_path").agg(best)
+    hits = (
+        possible(tried, F.concat("host", "path")).join(looked_up(listed), ["host", "path"]).groupBy("site_host", "site_path").agg(best)
+    )
     return pages.join(
         hits, (F.col("host") == F.col("site_host")) & (F.col("path") == F.col("site_path")), "left"
     ).select(

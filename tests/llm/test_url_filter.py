@@ -37,7 +37,7 @@ URLS = [
 ]
 
 
-def plain_verdict(url):
+def plain_verdict(url, rules=RULES):
     host = path = ""
     if url and "://" in url:
         rest = url.split("://", 1)[1]
@@ -46,7 +46,7 @@ def plain_verdict(url):
         path = rest[: min([rest.find(c) for c in "?#" if c in rest] or [len(rest)])]
     fits = [
         (len(h + p), len(h), v, h + p)
-        for h, p, v in RULES
+        for h, p, v in rules
         if host and (host == h or host.endswith("." + h)) and path.startswith(p)
     ]
     best = max(fits, default=(0, 0, "allow", None))
@@ -73,6 +73,15 @@ def test_long_lists_and_full_filters_give_the_same_verdicts(spark, monkeypatch):
     assert verdicts == {i: "block" if i < 500 else "allow" for i in range(1000)}
 
 
+def test_a_list_with_many_depths_and_path_lengths(spark):
+    rules = [(".".join(["d"] * (1 + i % 7) + ["net"]), "/" + "x" * (i * 5 % 83), "block" if i % 3 else "allow") for i in range(400)]
+    urls = [f"http://{'d.' * (i % 11)}net/{'x' * (i * 7 % 97)}" for i in range(500)]
+    listed = spark.createDataFrame(sorted(set(rules)), "host string, path string, verdict string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {row.page_id: tuple(row)[1:] for row in url_filter.judge_urls(pages, listed).collect()}
+    assert found == {i: plain_verdict(url, rules) for i, url in enumerate(urls)}
+
+
 def test_empty_tables(spark):
     listed = spark.createDataFrame(RULES, "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
