@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,20 +42,33 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def publish_run(spark: SparkSession, folder: str, run: str) -> None:
+def publish_run(spark: SparkSession, folder: str, run: str, through: dict[str, int] | None = None) -> None:
     """Makes ``run`` the current run of the job in ``folder``, as the last step of the run.
 
     One small row is added beside the earlier ones, and a file appears whole or
-    not at all, so readers see either the previous run or this one.
+    not at all, so readers see either the previous run or this one.  ``through``
+    notes the last batch of every stream that the run's result includes.
     """
-    row = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("published_at"))
+    row = spark.createDataFrame([(run, through)], "run string, through map<string,bigint>")
+    row = row.withColumn("published_at", F.current_timestamp())
     row.coalesce(1).write.mode("append").parquet(os.path.join(folder, "published"))
 
 
+def last_published(spark: SparkSession, folder: str) -> Row | None:
+    """``run, through, published_at`` of the run that was published last, if there is one."""
+    records = os.path.join(folder, "published")
+    if not folder_exists(spark, records):
+        return None
+    rows = spark.read.schema("run string, through map<string,bigint>, published_at timestamp").parquet(records)
+    return rows.orderBy(F.desc("published_at"), F.desc("run")).first()
+
+
 def published_run(spark: SparkSession, folder: str) -> str:
     """The folder of the run that was published last."""
-    rows = spark.read.parquet(os.path.join(folder, "published"))
-    return rows.orderBy(F.desc("published_at"), F.desc("run")).first().run
+    last = last_published(spark, folder)
+    if last is None:
+        raise FileNotFoundError(f"no run has been published in {folder}")
+    return last.run
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
