@@ -249,6 +249,39 @@ def windows_user_metrics(
     )
 
 
+def window_matches(steps: DataFrame, facts: DataFrame, days: int = WINDOW_DAYS, keys=USER_COHORT_KEY) -> DataFrame:
+    """Conversion days with the orders in their windows, for several results from one range join.
+
+    One row per (user, cohort, conversion day) for its single-day orders together, with
+    their ``revenue`` and the number of ``orders`` that no earlier conversion day of the
+    cohort covers, and one per ``order_id`` spread over several days.  A conversion day
+    without orders has one row of NULLs.
+    """
+    left = steps.withColumn("_window_end", F.date_add("conversion_day", days - 1))
+    joined = join_order_days(left, facts, "conversion_day", "_window_end")
+    covered_before = F.coalesce(F.col("order_day") < F.date_add("previous_day", days), F.lit(False))
+    return joined.groupBy(*keys, "conversion_day", "conversion_rows", "order_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum(F.when(~covered_before, F.col("orders"))).alias("orders")
+    )
+
+
+def matched_conversion_revenue(matches: DataFrame, keys=GROUP_KEY) -> DataFrame:
+    """``conversion_window_revenue`` from ``window_matches``."""
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0)) * F.col("conversion_rows")
+    return matches.groupBy(*keys, "conversion_rows").agg(revenue.alias("revenue_5w"))
+
+
+def matched_user_metrics(matches: DataFrame, keys=USER_COHORT_KEY) -> DataFrame:
+    """``window_user_metrics`` from ``window_matches``."""
+    per_order = matches.groupBy(*keys, "order_id").agg(
+        F.sum(F.col("revenue") * F.col("conversion_rows")).alias("revenue"), F.sum("orders").alias("orders")
+    )
+    return per_order.groupBy(*keys).agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue_5w"),
+        (F.coalesce(F.sum("orders"), F.lit(0)) + F.count("order_id")).alias("orders_5w"),
+    )
+
+
 def user_lifetime_revenue(cohorts: DataFrame, orders: DataFrame, keys=COHORT_KEY) -> DataFrame:
     """All-time revenue per (user, cohort) times the user's rows in the cohort; 0 without orders.
 

@@ -33,6 +33,7 @@ from cohortlens.plans import (
     revenue_views,
     user_tables,
 )
+from cohortlens.plans.paired_reports import profitability_and_ranking
 from cohortlens.plans.storage import job_folder, new_run_id, publish_run, published_run, run_folder, stage
 from cohortlens.sources.tables import CONVERSIONS, ORDERS, SPEND, TARGETS, Inputs, load_inputs, read_table
 
@@ -358,13 +359,8 @@ def tier_history(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_scorecard(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Build the per-cohort scorecard, write it as a table and return the written rows."""
     i = _inputs(spark, folder)
-    card = channel_views.cohort_scorecard(
-        i.conversions,
-        i.spend,
-        i.targets,
-        reports.post_conversion_profitability(i.conversions, i.orders, i.spend),
-        reports.channel_prioritization(i.conversions, i.orders, i.spend),
-    )
+    profitability, ranking = profitability_and_ranking(i.conversions, i.orders, i.spend)
+    card = channel_views.cohort_scorecard(i.conversions, i.spend, i.targets, profitability, ranking)
     return stage(card, os.path.join(run_folder(spark, "cohort_scorecard", output_dir), "scorecard"))
 
 
@@ -504,13 +500,12 @@ def report_bundle(spark: SparkSession, folder: str, output_dir: str | None = Non
         snapshot.targets.persist(),
     )
     try:
+        profitability, ranking = profitability_and_ranking(kept.conversions, kept.orders, kept.spend)
         built = {
             "metrics_vs_targets": reports.metrics_vs_targets(kept.conversions, kept.orders, kept.spend, kept.targets),
-            "post_conversion_profitability": reports.post_conversion_profitability(
-                kept.conversions, kept.orders, kept.spend
-            ),
+            "post_conversion_profitability": profitability,
             "trend_momentum": reports.trend_momentum(kept.conversions, kept.spend, kept.targets),
-            "channel_prioritization": reports.channel_prioritization(kept.conversions, kept.orders, kept.spend),
+            "channel_prioritization": ranking,
         }
         rows = [(name, stage(built[name], os.path.join(run, name)).count()) for name in BUNDLE]
     finally:

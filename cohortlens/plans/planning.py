@@ -27,6 +27,7 @@ from cohortlens.operators.attribution import (
     windows_user_metrics,
 )
 from cohortlens.operators.cohorts import COHORT_KEY, assign_cohorts, cohort_conversions, spend_actuals
+from cohortlens.plans.storage import run_folder, stage
 
 K = list(COHORT_KEY)
 SERIES = ["country", "channel"]
@@ -358,13 +359,15 @@ def user_ltv_projection(
     ``days``-day revenue among users whose ``horizon``-day window has fully
     elapsed by the last order day in the data; every user's projection is
     their ``days``-day revenue times that multiplier.  A channel without such users
-    takes the multiplier of all channels together.
+    takes the multiplier of all channels together.  The users' revenue is written once
+    to the session's shared folder, as the multipliers and the projection both read it.
     """
     keys = ["user_id", *K, "last_day"]
     steps = conversion_steps(conversion_groups(assign_cohorts(conversions)).where(F.col("user_id").isNotNull()))
     windows = windows_user_metrics(steps, order_facts(orders), [days, horizon], keys)
     revenue_of = lambda length: F.max(F.when(F.col("window_days") == length, F.col("revenue_5w")))
     users = windows.groupBy(*keys).agg(revenue_of(days).alias("early"), revenue_of(horizon).alias("full"))
+    users = stage(users, run_folder(conversions.sparkSession, "user_ltv_projection"))
     data_end = orders.agg(F.max(utc_day(F.col("order_date"))).alias("_end_day"))
     dated = users.crossJoin(F.broadcast(data_end))  # one row
     mature = F.date_add("last_day", horizon - 1) <= F.col("_end_day")

@@ -14,9 +14,15 @@ K = list(COHORT_KEY)
 MICROS_PER_HOUR = 3_600_000_000.0
 
 
+def _shortened(text: F.Column) -> F.Column:
+    """Texts longer than a digest as their digest, which is as distinct and cheaper to shuffle."""
+    return F.when(F.length(text) > 64, F.sha2(text, 256)).otherwise(text)
+
+
 def table_row_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows over all columns (NULLs equal) and exact duplicates of one table."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    texts = {field.name: _shortened(F.col(field.name)) for field in df.schema if isinstance(field.dataType, T.StringType)}
+    copies = df.withColumns(texts).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.agg(
         F.sum("_copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).select(
@@ -41,7 +47,7 @@ def _comparable_text(df: DataFrame, column: str) -> F.Column:
     dtype = df.schema[column].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(F.col(column).cast("timestamp")).cast("string")
-    return F.col(column).cast("string")
+    return _shortened(F.col(column).cast("string"))
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -116,8 +122,10 @@ def first_conversion_per_user(conversions: DataFrame) -> DataFrame:
 def repeat_converters(conversions: DataFrame) -> DataFrame:
     """Users with two or more conversion rows and the days, cohorts and channels they span."""
     rows = with_cohort_columns(conversions).where(F.col("user_id").isNotNull())
-    out = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("conversion_rows"),
+    # The three distinct counts multiply what they read, so repeated days are folded first.
+    days = rows.groupBy("user_id", "conversion_day", *K).agg(F.count(F.lit(1)).alias("_rows"))
+    out = days.groupBy("user_id").agg(
+        F.sum("_rows").alias("conversion_rows"),
         F.count_distinct("conversion_day").alias("distinct_days"),
         F.count_distinct(F.struct(*K)).alias("distinct_cohorts"),
         F.count_distinct("channel").alias("distinct_channels"),
