@@ -161,7 +161,11 @@ def encode(
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
-    """Replaces the column ``ids`` by ``decoded``, the bytes of its tokens one after another."""
+    """Replaces the column ``ids`` by ``decoded``, the bytes of its tokens one after another.
+
+    NULL ids decode to no bytes; all rows stay, repeated ones too.  An id that the file
+    does not list fails the task.
+    """
     others = [name for name in encoded.columns if name != "ids"]
     schema = encoded.select(*others).schema.add("decoded", "binary")
     return encoded.select(*others, F.coalesce("ids", F.lit(b"")).alias("ids")).mapInArrow(

@@ -83,9 +83,10 @@ def likeness(left: str, right: str, least: float = 0.0) -> float:
 def fingerprint_texts(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     """Replaces text columns by columns of their fingerprints; ``texts`` maps the old names to the new.
 
-    NULL counts as the empty text.  All other columns and all rows stay.
+    NULL counts as the empty text.  All other columns and all rows stay, but for
+    columns that have the name of a new one, which are replaced.
     """
-    others = [name for name in rows.columns if name not in texts]
+    others = [name for name in rows.columns if name not in texts and name not in texts.values()]
     schema = rows.select(*others).schema
     for name in texts.values():
         schema = schema.add(name, "string")
@@ -101,8 +102,13 @@ def fingerprint_texts(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
 
 
 def compare_fingerprints(rows: DataFrame, pairs: dict[str, tuple[str, str]], least: float = 0.0) -> DataFrame:
-    """Adds for every entry of ``pairs`` a column with the likeness of two fingerprint columns."""
-    schema = rows.select("*").schema  # a copy, as add() changes it
+    """Adds for every entry of ``pairs`` a column with the likeness of two fingerprint columns.
+
+    The likeness with a NULL fingerprint is NULL.  All rows stay, repeated ones too, and
+    all columns, but for those that have the name of a new one, which are replaced.
+    """
+    others = [name for name in rows.columns if name not in pairs]
+    schema = rows.select(*others).schema
     for name in pairs:
         schema = schema.add(name, "double")
 
@@ -110,12 +116,15 @@ def compare_fingerprints(rows: DataFrame, pairs: dict[str, tuple[str, str]], lea
         for batch in batches:
             made = [
                 pa.array(
-                    [likeness(a, b, least) for a, b in zip(batch.column(left).to_pylist(), batch.column(right).to_pylist())],
+                    [
+                        None if a is None or b is None else likeness(a, b, least)
+                        for a, b in zip(batch.column(left).to_pylist(), batch.column(right).to_pylist())
+                    ],
                     pa.float64(),
                 )
                 for left, right in pairs.values()
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *pairs])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), *made], [*others, *pairs])
 
     return rows.mapInArrow(run, schema)
 
@@ -133,7 +142,7 @@ def _listed_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def similar_fingerprints(rows: DataFrame, least: float) -> DataFrame:
     """``left, right, likeness``: all pairs of different values in the column ``fingerprint`` that are this alike.
 
-    ``least`` is above 0.  Two sets that reach it share one of their rarest
+    NULL values are left out, and repeated ones count once.  ``least`` is above 0.  Two sets that reach it share one of their rarest
     signatures, if each gives so many that the others alone would be too few.
     """
     sets = rows.select("fingerprint").where("fingerprint IS NOT NULL").distinct().withColumn("key", F.sha2("fingerprint", 256))

@@ -375,7 +375,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
 
 
 def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents with the smallest id of each class, each once, with all their columns."""
+    """The documents with the smallest id of each class, each once, with all their columns.
+
+    NULL and empty texts are copies of each other.  A NULL id is kept only where its class has no other.
+    """
     texts = written(distinct_texts(documents), "texts")
     kept = written(text_classes(texts, similarity), "classes").where("text_key = class_key").select("text_key")
     return texts.join(kept.hint("shuffle_hash"), "text_key", "left_semi").select("row.*")

@@ -157,5 +157,8 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``documents`` that score below ``TOXIC_SCORE``, with all their columns."""
+    """The rows of ``documents`` that score below ``TOXIC_SCORE``, with all their columns.
+
+    NULL and empty texts score as in ``score_documents``; repeated rows stay or go together.
+    """
     return documents.mapInArrow(_score_batches(model, True), documents.schema)

@@ -92,7 +92,10 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
 
 
 def write_whole_file_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
-    """Writes ``page_id, url, html, refers_to`` as one gzip stream per partition; returns the ``archive`` names."""
+    """Writes ``page_id, url, html, refers_to`` as one gzip stream per partition; returns the ``archive`` names.
+
+    A NULL ``html`` is an empty payload.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
@@ -104,7 +107,7 @@ def write_whole_file_archives(pages: DataFrame, folder: str, date: str) -> DataF
                 stream = gzip.GzipFile(fileobj=target, mode="wb", compresslevel=6, mtime=0)
             for row in zip(*(batch.column(column) for column in ("page_id", "url", "html", "refers_to"))):
                 page_id, url, html, refers_to = (value.as_py() for value in row)
-                stream.write(record_bytes(page_id, url, html.encode(), refers_to, date))
+                stream.write(record_bytes(page_id, url, (html or "").encode(), refers_to, date))
         if stream is not None:
             stream.close()
             target.close()

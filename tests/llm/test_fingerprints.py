@@ -62,3 +62,12 @@ def test_odd_rows_keep_their_columns(spark):
     assert found.columns == [*(c for c in documents.columns if c != "text"), "fingerprint", "same"]
     assert found.where("same = 1").count() == len(ODD_ROWS)
     assert fingerprints.fingerprint_texts(documents.where("false"), {"text": "fingerprint"}).count() == 0
+
+
+def test_null_fingerprints_and_columns_named_like_new_ones(spark):
+    one = fingerprints.fingerprint("the quick fox of the deep woods")
+    rows = spark.createDataFrame([(1, one, one, "old"), (2, one, None, "old"), (3, None, None, "old")], "id long, a string, b string, same string")
+    found = fingerprints.compare_fingerprints(rows, {"same": ("a", "b")})
+    assert {r.id: r.same for r in found.collect()} == {1: 1.0, 2: None, 3: None}
+    texts = spark.createDataFrame([("the quick fox of the deep woods", "old")], "text string, mark string")
+    assert [tuple(r) for r in fingerprints.fingerprint_texts(texts, {"text": "mark"}).collect()] == [(one,)]

@@ -51,6 +51,13 @@ def test_round_trip(spark, tmp_path):
             assert member.startswith(b"WARC/1.1\r\n") and entry["record_id"].encode() in member
 
 
+def test_missing_html_is_an_empty_payload(spark, tmp_path):
+    pages = spark.createDataFrame([(1, None, None, None)], "page_id long, url string, html string, refers_to long")
+    archives = warc.write_whole_file_archives(pages, f"file:{tmp_path}/whole", "2024-01-01T00:00:00Z")
+    (record,) = warc.read_records(warc.normalise_archives(archives, f"file:{tmp_path}/records")).collect()
+    assert (record.page_id, record.payload_bytes, record.record_type) == (1, 0, "response")
+
+
 def test_small_payloads_can_stay_full_records(spark):
     marked = warc.mark_revisits(pages_df(spark), least_bytes=5)
     assert sorted(r.page_id or 0 for r in marked.where("refers_to IS NOT NULL").collect()) == [0, 2]
