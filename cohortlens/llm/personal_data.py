@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.boosting import Trees, boost
+from cohortlens.llm.boosting import VALUES, Trees, boost, by_kind
 from cohortlens.llm.storage import written
 
 KINDS = ("email", "ip", "card", "phone")
-#: Most candidates of each kind that the trees learn from, chosen by a hash.
-TRAINING_CANDIDATES = 4000
 #: The share of selected candidates that must be confirmed ones when a threshold is calibrated.
 PRECISION = 0.99
+#: Scores are told apart in steps of one divided by this when a threshold is calibrated.
+SCORE_STEPS = 10_000
 #: What a redacted span becomes.
 MARKS = {kind: f"[{kind.upper()}]" for kind in KINDS}
 
@@ -202,44 +202,48 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found += [("email", *made) for made in made_addresses(text, strict["email"])]
             for kind, around, (start, end), is_one in found:
                 kinds.append(kind)
-                features.append(format_and_context(around, kind, (start, end)))
+                features.append(bytes(min(int(value), VALUES - 1) for value in format_and_context(around, kind, (start, end))))
                 confirmed.append(is_one)
                 draws.append(zlib.crc32(around[max(0, start - 40) : end].encode()))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds, pa.string()), pa.array(features, pa.list_(pa.float64())), pa.array(confirmed, pa.bool_()), pa.array(draws, pa.int64())],
+            [pa.array(kinds, pa.string()), pa.array(features, pa.binary()), pa.array(confirmed, pa.bool_()), pa.array(draws, pa.int64())],
             ["kind", "features", "confirmed", "draw"],
         )
 
 
-def learn_selector(documents: DataFrame, most: int = TRAINING_CANDIDATES) -> Selector:
-    """Trains on at most ``most`` candidates of each kind, drawn by a hash from those in all documents.
+def _score_steps(trees: dict[str, Trees]) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, rows, ones, count in by_kind(batch) if batch.num_rows else ():
+                steps = (trees[kind].score(rows) * SCORE_STEPS).astype(np.int64)
+                columns = [pa.array([kind] * len(rows), pa.string()), pa.array(steps), pa.array(ones), pa.array(count)]
+                yield pa.RecordBatch.from_arrays(columns, ["kind", "step", "ones", "count"])
+
+    return run
+
+
+def learn_selector(documents: DataFrame) -> Selector:
+    """Trains on all candidates in all documents.
 
     Copies of a candidate, with equal text before it, count once.
     A threshold lies just below the lowest score above which ``PRECISION`` of a held-out third
     of the candidates are confirmed.
     """
-    examples = documents.select("text").mapInArrow(_examples, "kind string, features array<double>, confirmed boolean, draw long")
-    examples = written(examples.distinct(), "candidates")
-    trees, thresholds = {}, {}
-    chosen = None
-    for kind in KINDS:
-        part = examples.where(F.col("kind") == kind).orderBy("draw", "features", "confirmed").limit(most)
-        chosen = part if chosen is None else chosen.union(part)
-    rows = chosen.collect()  # at most ``most`` rows of each kind
-    for kind in KINDS:
-        own = sorted((row.draw, row.features, row.confirmed) for row in rows if row.kind == kind)
-        labels = np.array([row[2] for row in own], float)
-        if not 0 < labels.sum() < len(own):  # nothing to tell apart
-            continue
-        features = np.array([row[1] for row in own])
-        held = np.array([row[0] for row in own]) % 3 == 0  # by the hash, so that nothing stands on both sides
-        trees[kind] = boost(features[~held], labels[~held])
-        scores = trees[kind].score(features[held])
-        best = np.argsort(-scores, kind="stable")
-        precise = np.cumsum(labels[held][best]) >= PRECISION * np.arange(1, len(best) + 1)
-        last = np.flatnonzero(precise)
-        if len(last):  # half-way to the next lower score
-            thresholds[kind] = max(0.5, float(np.append(scores[best], 0.0)[last[-1] : last[-1] + 2].mean()))
+    examples = documents.select("text").mapInArrow(_examples, "kind string, features binary, confirmed boolean, draw long").distinct()
+    # Held out by the hash, so that nothing stands on both sides.
+    alike = examples.groupBy("kind", "features", (F.col("draw") % 3 == 0).alias("held"))
+    examples = written(alike.agg(F.count_if("confirmed").alias("ones"), F.count(F.lit(1)).alias("count")), "candidates")
+    trees = boost(examples.where(~F.col("held")), len(format_and_context("", "ip", (0, 0))))
+    held = examples.where(F.col("held") & F.col("kind").isin(list(trees)))
+    steps = held.mapInArrow(_score_steps(trees), "kind string, step long, ones long, count long")
+    counts = steps.groupBy("kind", "step").agg(F.sum("ones").alias("ones"), F.sum("count").alias("all")).collect()
+    thresholds = {}
+    for kind in trees:
+        own = np.array(sorted(((row.step, row.ones, row.all) for row in counts if row.kind == kind), reverse=True)).reshape(-1, 3)
+        precise = np.flatnonzero(own[:, 1].cumsum() >= PRECISION * own[:, 2].cumsum())
+        if len(precise):  # half-way to the next lower score
+            lowest, below = np.append(own[:, 0], -1)[precise[-1] : precise[-1] + 2]
+            thresholds[kind] = max(0.5, float(lowest + below + 1) / 2 / SCORE_STEPS)
     return Selector(trees, thresholds)
 
 

@@ -96,11 +96,22 @@ def test_copies_of_one_candidate_leave_room_for_the_others(spark):
     """The copied text is made up so that its number comes first in the order of the draw."""
     copied = min((f"see part {n:09d}" for n in range(50_000)), key=lambda text: zlib.crc32(text.encode()))
     documents = documents_df(spark, [*made_up_documents(), *((2000 + n, copied) for n in range(700))])
-    selector = personal_data.learn_selector(documents, most=600)
+    selector = personal_data.learn_selector(documents)
     found = personal_data.find_personal_data(documents, selector).where("doc_id = 1000").first()
     assert found.spans == "phone:12:26"
 
 
+def test_a_form_that_comes_after_thousands_of_others_is_learned(spark):
+    """The texts are made up so that every part number comes before every phone number in the order of their hashes."""
+    later = lambda text: zlib.crc32(text.encode()) >= 2**31
+    parts = [text for text in (f"see part {n:09d}" for n in range(100_000, 109_000)) if not later(text)]
+    phones = [text for text in (f"please call +1 (212) 555-{n:04d}" for n in range(900)) if later(text)]
+    assert len(parts) > 4000 and len(phones) > 300
+    selector = personal_data.learn_selector(documents_df(spark, list(enumerate(parts + phones))))
+    assert selector.spans("please call (212) 555-0188")["phone"] == [(12, 26)]
+    assert not any(selector.spans("see part 123456789").values())
+
+
 def test_odd_rows(spark):
     documents = with_clashing_columns(documents_df(spark, ODD_ROWS))
     selector = personal_data.learn_selector(documents)
