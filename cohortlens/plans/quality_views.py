@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cohortlens.functions.dates import utc_day
 from cohortlens.functions.metrics import as_double, safe_div
 from cohortlens.operators.cohorts import COHORT_KEY, with_cohort_columns
+from cohortlens.operators.parts import parts_of
 
 K = list(COHORT_KEY)
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -50,17 +51,28 @@ def _comparable_text(df: DataFrame, column: str) -> F.Column:
     return _shortened(F.col(column).cast("string"))
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """``column_name, value, _n``: how many rows hold each value of each column, as text.
+
+    Values are counted within parts of the table first, so a value that most rows share is no
+    burden to any task, then over all parts.  The number of parts grows with the table, so
+    what a task counts at once does not.
+    """
+    parts = parts_of(df)
+    values = [F.struct(F.lit(c).alias("column_name"), _comparable_text(df, c).alias("value")) for c in df.columns]
+    dealt = df.withColumn("_part", (F.monotonically_increasing_id() % parts).cast("int")).repartitionById(parts, "_part")
+    long_form = dealt.select("_part", F.explode(F.array(*values)).alias("_v")).select("_part", "_v.*")
+    per_part = long_form.groupBy("_part", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_part.repartition(parts, "column_name", "value").groupBy("column_name", "value").agg(F.sum("_n").alias("_n"))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Null and distinct counts of every column of one table.
 
-    The table is unpivoted to (column, value) and grouped once, instead of one
-    distinct aggregate per column, so every column is counted in the same two
-    shuffles.
+    All columns are counted together as rows of (column, value), instead of with one
+    distinct aggregate per column.
     """
-    cols = df.columns
-    as_text = df.select(*[_comparable_text(df, c).alias(c) for c in cols])
-    long_form = as_text.unpivot([], cols, "column_name", "value")
-    per_value = long_form.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_value = value_counts(df)
     out = per_value.groupBy("column_name").agg(
         F.sum("_n").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("null_values"),

@@ -7,6 +7,7 @@ import pytest
 from cohortlens.operators import parts
 from cohortlens.operators.attribution import conversion_groups, conversion_steps, daily_order_revenue, order_facts, windows_user_metrics
 from cohortlens.operators.cohorts import assign_cohorts
+from cohortlens.plans import quality_views
 from tests.conftest import conversions_df, orders_df, spend_df
 
 
@@ -29,3 +30,11 @@ def test_parts_of_the_window_join_grow_with_the_orders(inputs, monkeypatch):
     monkeypatch.setattr(parts, "ROWS_PER_PART", 10)
     assert order_facts(orders).rdd.getNumPartitions() == daily_order_revenue(orders).rdd.getNumPartitions() == 30
     assert rows(windows_user_metrics(steps, order_facts(orders), [7, 35])) == want
+
+
+def test_parts_of_counted_values_grow_with_the_table(inputs, monkeypatch):
+    orders = inputs[1]
+    want = rows(quality_views.column_profile(orders, "orders"))
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 10)
+    assert quality_views.value_counts(orders).rdd.getNumPartitions() == 30
+    assert rows(quality_views.column_profile(orders, "orders")) == want
