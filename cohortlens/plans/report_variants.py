@@ -18,6 +18,7 @@ from cohortlens.operators.attribution import (
     window_user_metrics,
 )
 from cohortlens.operators.cohorts import COHORT_KEY, assign_cohorts, spend_actuals
+from cohortlens.operators.parts import spread_by_user
 from cohortlens.operators.profitability import allocate_cohort_cost, cohort_cpa, profitability_summary
 from cohortlens.plans.reports import PROFITABILITY_COLUMNS, channel_metrics_from_users, prioritize, profitability_columns
 
@@ -41,12 +42,14 @@ def profitability_by_dimension(revenue: DataFrame, spend: DataFrame, choices: Se
     ``revenue`` is a written table of ``group_revenue``: orders are joined once for all choices.  A column that was
     not chosen is NULL, and so is its part in the cohort: spend counts whatever it holds there.
     """
+    revenue = spread_by_user(revenue, revenue, uses=len(choices))
     parts = []
     for chosen in choices:
         keys = ["week", *chosen]
         users = revenue.groupBy("user_id", "conversion_day", *keys).agg(F.sum("revenue_5w").alias("revenue_5w"))
+        # One row per cohort; broadcast, so that users stay parted by user instead of by their few cohorts.
         costs = cohort_cpa(users, spend_actuals(spend, keys), keys)
-        report = profitability_columns(profitability_summary(allocate_cohort_cost(users, costs, keys), keys), keys)
+        report = profitability_columns(profitability_summary(allocate_cohort_cost(users, F.broadcast(costs), keys), keys), keys)
         columns = [F.col(name) if name in keys else F.lit(None).cast("string").alias(name) for name in K]
         parts.append(report.select(F.lit("+".join(chosen) or "none").alias("dimensions"), *columns, *PROFITABILITY_COLUMNS))
     whole = parts[0]
@@ -72,7 +75,7 @@ def ranking_when_due(conversions: DataFrame, orders: DataFrame, spend: DataFrame
     lines = orders.where(F.col("user_id").isNotNull()).select(
         "user_id", "order_id", utc_day(F.col("order_date")).alias("order_day"), arrived.alias("arrived"), "revenue"
     )
-    facts = order_facts_from_lines(lines, also=("arrived",))
+    facts = spread_by_user(order_facts_from_lines(lines, also=("arrived",)), orders)
     per_user = window_user_metrics(conversion_steps(groups), facts, due=F.date_add("week", decision_days))
     return prioritize(channel_metrics_from_users(per_user, spend_actuals(spend)))
 

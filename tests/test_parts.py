@@ -7,7 +7,7 @@ import pytest
 from cohortlens.operators import parts
 from cohortlens.operators.attribution import conversion_groups, conversion_steps, daily_order_revenue, order_facts, windows_user_metrics
 from cohortlens.operators.cohorts import assign_cohorts
-from cohortlens.plans import quality_views
+from cohortlens.plans import quality_views, report_variants
 from tests.conftest import conversions_df, orders_df, spend_df
 
 
@@ -32,6 +32,15 @@ def test_parts_of_the_window_join_grow_with_the_orders(inputs, monkeypatch):
     assert rows(windows_user_metrics(steps, order_facts(orders), [7, 35])) == want
 
 
+def test_parts_of_chosen_dimensions_grow_with_the_revenue(inputs, monkeypatch):
+    conversions, orders, spend = inputs
+    revenue, choices = report_variants.group_revenue(conversions, orders).localCheckpoint(), [["channel"], ["country"], []]
+    want = rows(report_variants.profitability_by_dimension(revenue, spend, choices))
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 10)
+    assert parts.spread_by_user(revenue, revenue, uses=3).rdd.getNumPartitions() == 3 * parts.parts_of(revenue) > 8
+    assert rows(report_variants.profitability_by_dimension(revenue, spend, choices)) == want
+
+
 def test_parts_of_counted_values_grow_with_the_table(inputs, monkeypatch):
     orders = inputs[1]
     want = rows(quality_views.column_profile(orders, "orders"))
