@@ -3,8 +3,8 @@
 Strict patterns find the spans of usual form.  Beyond them, loose generators
 propose overlapping candidates, such as phone numbers without a country code or
 addresses with spelled-out signs.  Boosted trees score the candidates by their
-format and by what stands around them, and a threshold per kind, calibrated on
-candidates that the trees have not seen, selects the ones that are added.
+format and by what stands around them, and a threshold per kind, calibrated with
+trees that have not seen the candidates they score, selects the ones that are added.
 
 The trees learn from the texts themselves: candidates that a strict pattern
 confirms are examples, the others are counter-examples.  The mark by which the
@@ -34,6 +34,8 @@ from cohortlens.llm.storage import written
 KINDS = ("email", "ip", "card", "phone")
 #: The share of selected candidates that must be confirmed ones when a threshold is calibrated.
 PRECISION = 0.99
+#: Into how many parts candidates are divided when thresholds are calibrated.
+PARTS = 3
 #: Scores are told apart in steps of one divided by this when a threshold is calibrated.
 SCORE_STEPS = 10_000
 #: What a redacted span becomes.
@@ -46,6 +48,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_NUMBER, _WORD, _BREAK = re.compile(r"[0-9]+"), re.compile(r"[\w-]+"), re.compile(r"[\W_]+")
 
 _LOOSE_NUMBER = re.compile(r"(?<![0-9])[0-9(][0-9 ().-]{5,30}[0-9](?![0-9])")
 #: A first group that may be a country code; the number is proposed with and without it.
@@ -121,9 +124,9 @@ def format_and_context(text: str, kind: str, span: Span) -> list[float]:
     """Numbers that describe a candidate and its surroundings, but not a leading plus sign."""
     start, end = span
     value, before, after = text[start:end], text[max(0, start - 40) : start].rstrip("+").lower(), text[end : end + 2]
-    digits = re.sub("[^0-9]", "", value)
-    groups = [len(group) for group in re.findall("[0-9]+", value)]
-    words = re.findall(r"[\w-]+", before)
+    numbers = _NUMBER.findall(value)
+    digits, groups = "".join(numbers), [len(number) for number in numbers]
+    words = _WORD.findall(before)
     return [
         len(value),
         len(digits),
@@ -136,12 +139,12 @@ def format_and_context(text: str, kind: str, span: Span) -> list[float]:
         value.count("("),
         value.count("@"),
         float(len(digits) > 1 and passes_luhn(digits)),
-        float(all(int(group[-4:]) <= 255 for group in re.findall("[0-9]+", value))),
+        float(all(int(number[-4:]) <= 255 for number in numbers)),
         float(before[-1:].isalnum() or before[-1:] in "=\"'_/.-" and bool(before)),
         float(after[:1].isalnum() or after[:1] in "=\"'_/"),
         float(any(word in CUES[kind] for word in words[-3:])),
-        sum(c.isupper() for c in value),
-        len(re.split(r"[\W_]+", value)[-1]),
+        sum(map(str.isupper, value)),
+        len(_BREAK.split(value)[-1]),
     ]
 
 
@@ -152,10 +155,8 @@ def made_addresses(text: str, addresses: list[Span]) -> Iterator[tuple[str, Span
         local, _, domain = text[start:end].rpartition("@")
         value = local + AT_SIGNS[draw % len(AT_SIGNS)] + domain.replace(".", DOTS[draw // 8 % len(DOTS)])
         yield text[max(0, start - 40) : start] + value + text[end : end + 2], (min(start, 40), min(start, 40) + len(value)), True
-    drawn = min(((zlib.crc32(match[0].encode()), match.start()) for match in _SENTENCE_END.finditer(text)), default=None)
-    if drawn:
-        draw, start = drawn
-        match = _SENTENCE_END.match(text, start)
+    for match in _SENTENCE_END.finditer(text):
+        draw, start = zlib.crc32(match[0].encode()), match.start()
         value = match[1] + AT_SIGNS[draw % len(AT_SIGNS)] + match[2] + (". ", *DOTS)[draw // 8 % (1 + len(DOTS))] + match[3]
         yield text[max(0, start - 40) : start] + value + text[match.end() : match.end() + 2], (min(start, 40), min(start, 40) + len(value)), False
 
@@ -223,20 +224,25 @@ def _score_steps(trees: dict[str, Trees]) -> Callable:
 
 
 def learn_selector(documents: DataFrame) -> Selector:
-    """Trains on all candidates in all documents.
+    """Trains on all candidates in all documents, and sets the thresholds by all of them.
 
     Copies of a candidate, with equal text before it, count once.
-    A threshold lies just below the lowest score above which ``PRECISION`` of a held-out third
-    of the candidates are confirmed.
+    A threshold lies just below the lowest score above which ``PRECISION`` of the candidates are
+    confirmed.  For this, every part of the candidates is scored by trees that learned from the other parts.
     """
     examples = documents.select("text").mapInArrow(_examples, "kind string, features binary, confirmed boolean, draw long").distinct()
-    # Held out by the hash, so that nothing stands on both sides.
-    alike = examples.groupBy("kind", "features", (F.col("draw") % 3 == 0).alias("held"))
+    # Parted by the hash, so that nothing stands in two parts.
+    alike = examples.groupBy("kind", "features", (F.col("draw") % PARTS).alias("part"))
     examples = written(alike.agg(F.count_if("confirmed").alias("ones"), F.count(F.lit(1)).alias("count")), "candidates")
-    trees = boost(examples.where(~F.col("held")), len(format_and_context("", "ip", (0, 0))))
-    held = examples.where(F.col("held") & F.col("kind").isin(list(trees)))
-    steps = held.mapInArrow(_score_steps(trees), "kind string, step long, ones long, count long")
-    counts = steps.groupBy("kind", "step").agg(F.sum("ones").alias("ones"), F.sum("count").alias("all")).collect()
+    without = [F.when(F.col("part") != part, F.concat("kind", F.lit(f" without {part}"))) for part in range(PARTS)]
+    lessons = examples.withColumn("kind", F.explode(F.array_compact(F.array("kind", *without)))).groupBy("kind", "features")
+    lessons = written(lessons.agg(F.sum("ones").alias("ones"), F.sum("count").alias("count")), "lessons")
+    trees = boost(lessons, len(format_and_context("", "ip", (0, 0))))
+    unseen = examples.withColumn("kind", F.concat("kind", F.lit(" without "), "part")).where(F.col("kind").isin(list(trees)))
+    steps = unseen.mapInArrow(_score_steps(trees), "kind string, step long, ones long, count long")
+    kind = F.substring_index("kind", " ", 1).alias("kind")
+    counts = steps.groupBy(kind, "step").agg(F.sum("ones").alias("ones"), F.sum("count").alias("all")).collect()
+    trees = {kind: trees[kind] for kind in KINDS if kind in trees}
     thresholds = {}
     for kind in trees:
         own = np.array(sorted(((row.step, row.ones, row.all) for row in counts if row.kind == kind), reverse=True)).reshape(-1, 3)

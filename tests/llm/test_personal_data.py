@@ -112,6 +112,20 @@ def test_a_form_that_comes_after_thousands_of_others_is_learned(spark):
     assert not any(selector.spans("see part 123456789").values())
 
 
+def test_a_form_that_stands_in_one_part_of_the_candidates_is_learned(spark):
+    """The short numbers are made up so that all of them fall into one of the parts by which thresholds are set."""
+    phones = [f"please call +1 (212) 555-{n:04d}" for n in range(400)] + [f"see part {n:09d}" for n in range(400)]
+    short = [text for text in (f"see desk +{n:08d}" for n in range(900)) if zlib.crc32(text.encode()) % 3 == 0]
+    selector = personal_data.learn_selector(documents_df(spark, list(enumerate(phones + short))))
+    assert selector.spans("see desk 12345678")["phone"] == [(9, 17)]
+    assert not any(selector.spans("see part 123456789").values())
+
+
+def test_every_sentence_end_is_a_look_alike():
+    made = list(personal_data.made_addresses("We met there. They left early. Nobody else came. Then", []))
+    assert len(made) == 3 and not any(is_address for _, _, is_address in made)
+
+
 def test_odd_rows(spark):
     documents = with_clashing_columns(documents_df(spark, ODD_ROWS))
     selector = personal_data.learn_selector(documents)
