@@ -18,7 +18,7 @@ from cohortlens.operators.attribution import (
     window_user_metrics,
 )
 from cohortlens.operators.cohorts import COHORT_KEY, assign_cohorts, spend_actuals
-from cohortlens.operators.parts import spread_by_user
+from cohortlens.operators.parts import parts_of, spread, spread_by_user
 from cohortlens.operators.profitability import allocate_cohort_cost, cohort_cpa, profitability_summary
 from cohortlens.plans.reports import PROFITABILITY_COLUMNS, channel_metrics_from_users, prioritize, profitability_columns
 
@@ -75,7 +75,8 @@ def ranking_when_due(conversions: DataFrame, orders: DataFrame, spend: DataFrame
     lines = orders.where(F.col("user_id").isNotNull()).select(
         "user_id", "order_id", utc_day(F.col("order_date")).alias("order_day"), arrived.alias("arrived"), "revenue"
     )
-    facts = spread_by_user(order_facts_from_lines(lines, also=("arrived",)), orders)
+    parts = parts_of(orders)
+    facts = spread(order_facts_from_lines(lines, also=("arrived",), parts=parts), parts, "user_id")
     per_user = window_user_metrics(conversion_steps(groups), facts, due=F.date_add("week", decision_days))
     return prioritize(channel_metrics_from_users(per_user, spend_actuals(spend)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cohortlens.operators import parts
@@ -32,6 +34,15 @@ def test_parts_of_the_window_join_grow_with_the_orders(inputs, monkeypatch):
     assert rows(windows_user_metrics(steps, order_facts(orders), [7, 35])) == want
 
 
+def test_parts_in_which_orders_are_sorted_grow_with_the_orders(inputs, monkeypatch):
+    orders = inputs[1]
+    want = rows(order_facts(orders))
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 10)
+    plan = order_facts(orders)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, order_id#\d+L?, 30\)", plan)
+    assert rows(order_facts(orders)) == want
+
+
 def test_parts_of_chosen_dimensions_grow_with_the_revenue(inputs, monkeypatch):
     conversions, orders, spend = inputs
     revenue, choices = report_variants.group_revenue(conversions, orders).localCheckpoint(), [["channel"], ["country"], []]
